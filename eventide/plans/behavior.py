@@ -128,3 +128,11 @@ def window_view_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.col("distinct_item_id").alias("distinct_items"),
         F.col("distinct_user_id").alias("distinct_users"),
     )
+
+
+def item_leaderboard_report(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
+    """The hot-items leaderboard as one fixed-layout text report per window."""
+    from eventide.functions.text import ITEM_LABEL
+    from eventide.operators.reports import leaderboard_report
+
+    return leaderboard_report(hot_items_leaderboard(spark, folder, n), "item_id", ITEM_LABEL, "view_count")
