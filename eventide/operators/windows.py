@@ -8,7 +8,7 @@ Counting is pane based: events are first counted per slide-sized pane and key,
 which Spark combines map-side before any shuffle, and only the pane counts are
 fanned out to the windows that contain them. Dense feeds thus pay the window
 fan-out per (pane, key) instead of per event, and a hot key is spread over its
-panes rather than landing in one task.
+panes and time blocks rather than landing in one task.
 """
 
 from __future__ import annotations
@@ -66,6 +66,11 @@ def assign_sliding_windows(
     )
 
 
+def block_panes_for(size_s: int, slide_s: int) -> int:
+    """Panes per routing block: 16 windows long, so few pane counts need a second copy."""
+    return max(256, 16 * panes_per_window(size_s, slide_s))
+
+
 def sliding_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -78,23 +83,42 @@ def sliding_sums(
     """Summable measures per (window, keys) over sliding windows.
 
     ``measures`` maps output names to per-row numeric expressions (e.g. ``lit(1)``
-    or ``count_if``-style conditions cast to int); each is summed per pane, then per
-    window. Windows where every measure is zero are not output. Returns
-    ``window_end`` (timestamp), the keys, and the measures as bigint.
+    or a condition cast to int); each is summed per pane, then per window.
+    Windows where every measure is zero are not output. Returns ``window_end``
+    (timestamp), the keys, and the measures as bigint.
+
+    Plan: (1) pane sums per (keys, pane), combined map-side before the first
+    shuffle; (2) each pane sum is routed to the time block(s) holding the ends
+    of its windows (one block, or two near a block edge) and shuffled on
+    (keys, block); (3) inside a task, pane sums are fanned out to their window
+    ends and summed. The second shuffle thus carries pane sums, not the
+    ``size / slide`` times larger fanned rows, and a hot key is still split
+    over its time blocks.
     """
+    k = panes_per_window(size_s, slide_s)
+    block = block_panes_for(size_s, slide_s)
     group = [*keys, pane_of(time_s, slide_s).alias(PANE)]
-    extra = []
     if first_end is not None:
-        extra = [first_end.alias("_first_end")]
+        df = df.select("*", first_end.alias("_first_end"))
         group.append(F.col("_first_end"))
-        df = df.select("*", *extra)
     pane_aggs = [F.sum(expr).cast("bigint").alias(name) for name, expr in measures.items()]
     panes = df.groupBy(*group).agg(*pane_aggs)
-    fe = F.col("_first_end") if first_end is not None else None
-    fanned = panes.select(
-        *keys, *measures.keys(), F.explode(window_ends(F.col(PANE), size_s, slide_s, fe)).alias(END)
+    lo = F.col(PANE) + 1
+    if first_end is not None:
+        lo = F.greatest(lo, F.coalesce(F.col("_first_end"), lo))
+    hi = F.col(PANE) + k
+    blocks = F.when(lo <= hi, F.sequence(floor_div(lo, block), floor_div(hi, block))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    routed = panes.select(
+        *keys, *measures.keys(), lo.alias("_lo"), hi.alias("_hi"), F.explode(blocks).alias("_blk")
+    ).repartition(*keys, "_blk")
+    blk_lo = F.greatest(F.col("_lo"), F.col("_blk") * block)
+    blk_hi = F.least(F.col("_hi"), F.col("_blk") * block + (block - 1))
+    fanned = routed.select(
+        *keys, *measures.keys(), "_blk", F.explode(F.sequence(blk_lo, blk_hi)).alias(END)
     )
-    sums = fanned.groupBy(END, *keys).agg(
+    sums = fanned.groupBy("_blk", END, *keys).agg(
         *[F.sum(name).cast("bigint").alias(name) for name in measures]
     )
     nonzero = F.lit(False)
