@@ -31,11 +31,19 @@ def _fields(value: Column) -> Column:
     return F.split(value, ",", -1)
 
 
+# Largest finite double: a decimal that overflows reads as infinity and is rejected.
+MAX_DOUBLE = 1.7976931348623157e308
+
+
 def price_value(text: Column) -> Column:
-    """The price field read as a finite double, else null."""
+    """The price field read as a finite double, else null.
+
+    The pattern admits no NaN or infinity spelling, so only overflow can make
+    the value non-finite.
+    """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    number = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+    number = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL_PATTERN) & (F.abs(number) <= F.lit(MAX_DOUBLE)), number)
 
 
 def parse_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -110,9 +110,13 @@ def sliding_sums(
     blocks = F.when(lo <= hi, F.sequence(floor_div(lo, block), floor_div(hi, block))).otherwise(
         F.array().cast("array<bigint>")
     )
+    # The fan-out below multiplies each routed row by up to size / slide, so the
+    # partition count is pinned: adaptive execution would otherwise merge these
+    # small pane partitions and leave the whole fan-out to a few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routed = panes.select(
         *keys, *measures.keys(), lo.alias("_lo"), hi.alias("_hi"), F.explode(blocks).alias("_blk")
-    ).repartition(*keys, "_blk")
+    ).repartition(parts, *keys, "_blk")
     blk_lo = F.greatest(F.col("_lo"), F.col("_blk") * block)
     blk_hi = F.least(F.col("_hi"), F.col("_blk") * block + (block - 1))
     fanned = routed.select(
