@@ -3,7 +3,7 @@
 Events of one key are ordered by ``(time, seq)``; ``seq`` (the feed position)
 breaks ties in time, so the order is total and repeatable.
 
-Both operators bucket time by the horizon. Every pair they can emit lies in one
+All operators bucket time by the horizon. Every pair they can emit lies in one
 bucket or two neighbouring buckets, so keys are joined together with a bucket
 number: a hot key is split into its buckets instead of comparing all its
 events with each other in one task, and candidate pairs are limited to events
@@ -87,42 +87,34 @@ def first_follower(
     payload) and ``match``, a struct of the follower's ``time_s``, ``seq`` and
     payload, or null. Several leads may share one follower.
 
-    The first follower after a lead at time t in bucket b = floor(t / horizon)
-    is either the next follower inside bucket b, or the first follower of bucket
-    b + 1; one running window per (key, bucket) and one equi-join with the
-    per-bucket first followers find it exactly.
+    A match of a lead in bucket b = floor(t / horizon) lies in bucket b or b + 1.
+    Every follow event is therefore also copied into the bucket before its own
+    (one ``explode``, no second scan), and one running window per (key, bucket),
+    ordered backwards in time, carries the nearest later follower to each lead.
+    One shuffle on (key, bucket), no join, and no task holds more than two
+    buckets of one key.
     """
     fields = [time_s, seq, *payload]
+    own = floor_div(F.col(time_s), horizon_s)
     tagged = events.select(
         key,
         *fields,
         is_lead.alias("_lead"),
         is_follow.alias("_follow"),
-        floor_div(F.col(time_s), horizon_s).alias(BUCKET),
+        own.alias("_own"),
     ).where(F.col("_lead") | F.col("_follow"))
+    buckets = F.when(F.col("_follow"), F.array(F.col("_own"), F.col("_own") - 1)).otherwise(F.array(F.col("_own")))
+    spread = tagged.select("*", F.explode(buckets).alias(BUCKET))
     follower = F.struct(*[F.col(c) for c in fields])
     backwards = (
         Window.partitionBy(key, BUCKET)
         .orderBy(F.col(time_s).desc(), F.col(seq).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    leads = tagged.withColumn(
-        "_next_in_bucket", F.last(F.when(F.col("_follow"), follower), ignorenulls=True).over(backwards)
-    ).where(F.col("_lead"))
-    firsts = (
-        tagged.where(F.col("_follow"))
-        .groupBy(key, BUCKET)
-        .agg(F.min(follower).alias("_first_next"))
-        .select(F.col(key).alias("_fkey"), (F.col(BUCKET) - 1).alias("_fbucket"), "_first_next")
-    )
-    joined = leads.join(
-        firsts,
-        (leads[key] == firsts["_fkey"]) & (leads[BUCKET] == firsts["_fbucket"]),
-        "left",
-    )
-    candidate = F.coalesce(F.col("_next_in_bucket"), F.col("_first_next"))
-    match = F.when(within(candidate[time_s], F.col(time_s), horizon_s), candidate)
-    return joined.select(key, *fields, match.alias("match"))
+    nearest = F.last(F.when(F.col("_follow"), follower), ignorenulls=True).over(backwards)
+    leads = spread.withColumn("_next", nearest).where(F.col("_lead") & (F.col(BUCKET) == F.col("_own")))
+    match = F.when(within(F.col("_next")[time_s], F.col(time_s), horizon_s), F.col("_next"))
+    return leads.select(key, *fields, match.alias("match"))
 
 
 def next_follower_unbounded(
