@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from eventide.plans import behavior, logins, orders, quality
 from tests.feeds import SAMPLE_EPOCH, write_all
@@ -163,3 +162,13 @@ def test_empty_and_null_inputs_give_no_rows(spark, scratch):
     assert logins.login_failure_pairs(spark, folder).count() == 0
     assert orders.order_outcomes(spark, folder).count() == 0
     assert quality.late_login_attempts(spark, folder).count() == 0
+
+
+def test_prices_render_as_plain_shortest_decimals(spark):
+    from eventide.functions.text import double_text
+
+    values = [295.0, 17.6, 1e7, 0.0001, 12345678.9, 5029.18]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    assert [r[0] for r in df.select(double_text("p")).collect()] == [
+        "295.0", "17.6", "10000000.0", "0.0001", "12345678.9", "5029.18",
+    ]
