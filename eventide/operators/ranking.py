@@ -3,7 +3,9 @@
 Ranking is ``row_number`` over the group ordered by the measure descending and
 the key ascending, so ties are broken by the key and reruns give the same
 ranks. Spark plans it as a partial ``WindowGroupLimit`` before the shuffle and a
-final one after it, so each task ships at most N rows per group.
+final one after it, so each task ships at most N rows per group. For N = 1 the
+winner is a plain aggregate, the minimum of (-measure, key), which is combined
+map-side by hashing instead of sorting.
 """
 
 from __future__ import annotations
@@ -22,10 +24,27 @@ def top_n(
     n: int,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Keep the first ``n`` rows per group by ``measure`` desc, then ``key`` asc; adds ``rank``."""
+    """Keep the first ``n`` rows per group by ``measure`` desc, then ``key`` asc.
+
+    Returns the group columns, the key columns, ``measure`` and ``rank`` (from 1).
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
     keys = [key] if isinstance(key, str) else list(key)
+    if n == 1:
+        return _top_one(df, group, measure, keys, rank_col)
     order: list[Column] = [F.col(measure).desc(), *[F.col(k).asc() for k in keys]]
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    ranked = df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    return ranked.select(*group, *keys, measure, rank_col)
+
+
+def _top_one(df: DataFrame, group: Sequence[str], measure: str, keys: list[str], rank_col: str) -> DataFrame:
+    best = F.min(F.struct((-F.col(measure)).alias("_neg"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]))
+    won = df.where(F.col(measure).isNotNull()).groupBy(*group).agg(best.alias("_best"))
+    return won.select(
+        *group,
+        *[F.col(f"_best._k{i}").alias(k) for i, k in enumerate(keys)],
+        (-F.col("_best._neg")).alias(measure),
+        F.lit(1).alias(rank_col),
+    )

@@ -53,7 +53,7 @@ def merge_slice(
     totals = stored.groupBy("window_day", "window_end", "item_id").agg(
         F.sum("view_count").cast("bigint").alias("view_count")
     )
-    ranked = top_n(totals, ["window_end"], "view_count", "item_id", n)
+    ranked = top_n(totals, ["window_day", "window_end"], "view_count", "item_id", n)
     (
         ranked.select(*LEADERBOARD_COLUMNS, "window_day")
         .write.mode("overwrite")
