@@ -1,4 +1,7 @@
-"""Edge cases: window boundaries, ties, horizons, repeated payments, bad lines, empty input."""
+"""Edge cases: window boundaries, ties, horizons, repeated payments, bad lines, empty input.
+
+All rows are made up for the test, including the deliberately malformed order lines.
+"""
 
 from __future__ import annotations
 

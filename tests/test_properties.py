@@ -1,4 +1,4 @@
-"""Operators against brute force on random small inputs."""
+"""Operators against brute force on random small inputs (generated, made up for the test)."""
 
 from __future__ import annotations
 
