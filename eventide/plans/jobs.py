@@ -79,18 +79,22 @@ def run_order_timeout_monitor(
 
 
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the hot-items leaderboard (top 1) and its report under the shared folder."""
     return run_hot_items(spark, folder, run_dir(spark, "hot_items_job"))
 
 
 def hot_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the hot-URLs leaderboard (top 1) and its report under the shared folder."""
     return run_hot_urls(spark, folder, run_dir(spark, "hot_urls_job"))
 
 
 def login_failure_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish rapid failed sign-in pairs and their alert lines under the shared folder."""
     return run_login_failure_alerts(spark, folder, run_dir(spark, "login_failure_alert_job"))
 
 
 def order_timeout_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish quarantined lines, routed order outcomes and the export under the shared folder."""
     return run_order_timeout_monitor(spark, folder, run_dir(spark, "order_timeout_monitor_job"))
 
 

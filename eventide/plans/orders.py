@@ -113,10 +113,12 @@ def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates paid within the horizon, shown with their payment."""
     return order_outcomes(spark, folder).where(F.col("outcome") == F.lit(PAID))
 
 
 def timed_out_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates left unpaid for the horizon, shown as created."""
     return order_outcomes(spark, folder).where(F.col("outcome") == F.lit(TIMEOUT))
 
 
@@ -128,6 +130,7 @@ def outcome_lines(routed_rows: DataFrame) -> DataFrame:
 
 
 def order_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled, tab-separated export line of every create's outcome."""
     return outcome_lines(order_outcomes(spark, folder))
 
 
