@@ -71,6 +71,30 @@ def block_panes_for(size_s: int, slide_s: int) -> int:
     return max(256, 16 * panes_per_window(size_s, slide_s))
 
 
+def fan_out_by_block(
+    panes: DataFrame, keys: list[str], carry: list[str], lo: Column, hi: Column, block: int
+) -> DataFrame:
+    """Route pane rows to the time blocks of their window ends, then fan out in task.
+
+    Each row is sent to the block(s) holding window-end indexes ``lo..hi`` and
+    shuffled on (keys, block); inside a task it becomes one row per end index
+    (``_end``) within that block, with ``_blk`` and the ``carry`` columns.
+    """
+    blocks = F.when(lo <= hi, F.sequence(floor_div(lo, block), floor_div(hi, block))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    # The fan-out below multiplies each routed row by up to size / slide, so the
+    # partition count is pinned: adaptive execution would otherwise merge these
+    # small pane partitions and leave the whole fan-out to a few tasks.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routed = panes.select(
+        *keys, *carry, lo.alias("_lo"), hi.alias("_hi"), F.explode(blocks).alias("_blk")
+    ).repartition(parts, *keys, "_blk")
+    blk_lo = F.greatest(F.col("_lo"), F.col("_blk") * block)
+    blk_hi = F.least(F.col("_hi"), F.col("_blk") * block + (block - 1))
+    return routed.select(*keys, *carry, "_blk", F.explode(F.sequence(blk_lo, blk_hi)).alias(END))
+
+
 def sliding_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -106,22 +130,7 @@ def sliding_sums(
     lo = F.col(PANE) + 1
     if first_end is not None:
         lo = F.greatest(lo, F.coalesce(F.col("_first_end"), lo))
-    hi = F.col(PANE) + k
-    blocks = F.when(lo <= hi, F.sequence(floor_div(lo, block), floor_div(hi, block))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    # The fan-out below multiplies each routed row by up to size / slide, so the
-    # partition count is pinned: adaptive execution would otherwise merge these
-    # small pane partitions and leave the whole fan-out to a few tasks.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routed = panes.select(
-        *keys, *measures.keys(), lo.alias("_lo"), hi.alias("_hi"), F.explode(blocks).alias("_blk")
-    ).repartition(parts, *keys, "_blk")
-    blk_lo = F.greatest(F.col("_lo"), F.col("_blk") * block)
-    blk_hi = F.least(F.col("_hi"), F.col("_blk") * block + (block - 1))
-    fanned = routed.select(
-        *keys, *measures.keys(), "_blk", F.explode(F.sequence(blk_lo, blk_hi)).alias(END)
-    )
+    fanned = fan_out_by_block(panes, list(keys), list(measures.keys()), lo, F.col(PANE) + k, block)
     sums = fanned.groupBy("_blk", END, *keys).agg(
         *[F.sum(name).cast("bigint").alias(name) for name in measures]
     )
@@ -164,15 +173,21 @@ def sliding_distinct_counts(
     """Per window: the row count and the number of distinct non-null values of each column.
 
     Rows are reduced to distinct (pane, value) pairs before the fan-out, so the
-    fan-out is paid once per value and pane, not per event.
+    fan-out is paid once per value and pane, not per event, and happens inside
+    the tasks of the (value, time block) shuffle.
     """
     pane = pane_of(time_s, slide_s).alias(PANE)
     totals = sliding_sums(df, [], time_s, size_s, slide_s, {count_name: F.lit(1)})
     out = totals
+    k = panes_per_window(size_s, slide_s)
+    block = block_panes_for(size_s, slide_s)
     for c in distinct_cols:
         pairs = df.where(F.col(c).isNotNull()).select(pane, F.col(c)).distinct()
-        fanned = pairs.select(c, F.explode(window_ends(F.col(PANE), size_s, slide_s)).alias(END))
-        distinct = fanned.groupBy(END).agg(F.countDistinct(c).alias(f"distinct_{c}"))
+        fanned = fan_out_by_block(pairs, [c], [], F.col(PANE) + 1, F.col(PANE) + k, block)
+        # (value, block) partitions hold every copy of a (window end, value) pair,
+        # so it is deduplicated in task; only per-task counts cross the last shuffle.
+        present = fanned.select("_blk", END, c).distinct()
+        distinct = present.groupBy(END).agg(F.count(F.lit(1)).alias(f"distinct_{c}"))
         distinct = distinct.select(window_end_ts(END, slide_s).alias("window_end"), f"distinct_{c}")
         out = out.join(distinct, "window_end", "left")
     return out.fillna(0, subset=[f"distinct_{c}" for c in distinct_cols])
