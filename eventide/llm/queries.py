@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact, mixing, packing, secrets, urls
-from eventide.llm.shared import read_table
+from eventide.llm import exact, language, mixing, near, packing, secrets, toxicity, urls
+from eventide.llm.shared import crc_remainder, read_table, saved
 from eventide.session import run_dir
 
 
@@ -59,3 +59,35 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(base.cast("binary"), 256).alias("base_sha256"), secrets.spans_text(F.col("found")).alias("spans"),
     )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a network that a fifth of the documents is held out from."""
+    docs = read_table(spark, folder, "documents")
+    network = language.train(docs.where(crc_remainder(F.col("doc_id"), 5) != 0))
+    found = language.identify(docs, network)
+    return found.select("doc_id", (crc_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+#: Labelled documents that the toxicity machine learns from.
+LABELLED_ROWS = 12_000
+
+
+def toxicity_machine(spark: SparkSession, folder: str) -> toxicity.StringMachine:
+    """Trained on labelled documents; a third of all documents is held out."""
+    labels = read_table(spark, folder, "labels").where("doc_id is not null and toxic is not null")
+    labels = labels.where(crc_remainder(F.col("doc_id"), 3) != 1).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = saved(labels.orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS), "toxicity-labels")
+    return toxicity.train(read_table(spark, folder, "documents").select("doc_id", "text").join(sample, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    scored = toxicity.score(read_table(spark, folder, "documents"), toxicity_machine(spark, folder))
+    held_out = crc_remainder(F.col("doc_id"), 3) == 1
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def join_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document; texts are linked from a similarity of 0.8 of their five-word runs."""
+    return near.similarity_classes(read_table(spark, folder, "documents"))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.session import run_dir
 
@@ -42,3 +46,21 @@ def word_count(text: Column) -> Column:
 def crc_remainder(key: Column, parts: int) -> Column:
     """crc32 of the key's text, modulo ``parts``: a split that never changes between runs."""
     return F.crc32(key.cast("string").cast("binary")) % parts
+
+
+ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string(), "array<long>": pa.list_(pa.int64())}
+
+
+def computed(rows: DataFrame, column: str, function: Callable[[list], dict[str, Sequence]], **types: str) -> DataFrame:
+    """Replace ``column`` by columns that a Python function makes of a batch of its values; the others pass untouched."""
+    kept = [c for c in rows.columns if c != column]
+    made_fields = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items())).fields
+    schema = StructType([*rows.select(*kept).schema.fields, *made_fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = function(batch.column(column).to_pylist())
+            arrays = [batch.column(c) for c in kept] + [pa.array(made[name], ARROW[kind]) for name, kind in types.items()]
+            yield pa.RecordBatch.from_arrays(arrays, [*kept, *types])
+
+    return rows.mapInArrow(run, schema)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from eventide.llm.shared import computed
 
 #: Rules go to every task; beyond this many they should be a table and a join.
 MOST_RULES = 1_000_000
@@ -80,14 +80,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], default: str = "a
         raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} can be sent to every task")
     trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
 
-    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = [split_url(u) for u in batch["url"]]
-            found = [trie.value.match(*p) or (None, default) for p in parts]
-            yield pd.DataFrame({
-                "id": batch["id"], "host": [p[0] for p in parts], "path": [p[1] for p in parts],
-                "rule": [f[0] for f in found], "verdict": [f[1] for f in found],
-            })
-
-    rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"))
-    return rows.mapInPandas(judged, "id long, host string, path string, rule string, verdict string").withColumnRenamed("id", id)
+    def judged(urls: list[str | None]) -> dict[str, list]:
+        parts = [split_url(u) for u in urls]
+        found = [trie.value.match(*p) or (None, default) for p in parts]
+        return {"host": [p[0] for p in parts], "path": [p[1] for p in parts], "rule": [f[0] for f in found], "verdict": [f[1] for f in found]}
+
+    rows = pages.select(pages[id].cast("long").alias(id), pages[url].alias("url"))
+    return computed(rows, "url", judged, host="string", path="string", rule="string", verdict="string")
