@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact, language, mixing, near, packing, secrets, toxicity, urls
+from eventide.llm import exact, language, language_model, mixing, near, neighbors, packing, secrets, toxicity, urls
 from eventide.llm.shared import crc_remainder, read_table, saved
 from eventide.session import run_dir
 
@@ -91,3 +91,16 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document; texts are linked from a similarity of 0.8 of their five-word runs."""
     return near.similarity_classes(read_table(spark, folder, "documents"))
+
+
+def find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbors.nearest(read_table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model that a seventh of the documents is held out from."""
+    docs = read_table(spark, folder, "documents")
+    remainder = crc_remainder(F.col("doc_id"), 7)
+    model, others = language_model.train(docs.where(remainder != 2))
+    return language_model.score(docs, model, others).withColumn("held_out", remainder == 2)
