@@ -126,6 +126,19 @@ def pair_number(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first + 1) * 2**32 + second
 
 
+def frequent_from(counts: DataFrame) -> int:
+    """The count from which on words are frequent: the least with which at most FREQUENT are, to within 1 %."""
+    level = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1.01)))
+    steps = counts.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("words")).collect()
+    held, cut = 0, max((s.most for s in steps), default=0) + 1
+    for step in sorted(steps, key=lambda s: -s.level):
+        held += step.words
+        if held > FREQUENT:
+            break
+        cut = step.least
+    return cut
+
+
 def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
     """The model of all texts, and the counts (``word``, ``n``) of the words that it doesn't hold itself."""
 
@@ -142,7 +155,8 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame
     counts = counts.select(F.explode(F.arrays_zip("words", "times")).alias("x")).groupBy(F.col("x.words").alias("word")).agg(F.sum("x.times").alias("n"))
     counts = saved(counts, "lm-counts")
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    least = frequent_from(counts)
+    top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent, exact = [w.encode() for w in top["word"]], top["n"].to_numpy(np.int64)
     places = {w: i for i, w in enumerate(frequent[:COMMON])}
     common = len(places)
@@ -165,9 +179,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame
     followed = np.minimum(1, np.bincount(first, times, common) / np.maximum(1, exact[:common]))
     held = CountFilter(np.concatenate([np.arange(len(frequent)), pair_number(first, second)]), np.concatenate([exact, times]))
     model = LanguageModel(frequent, exact, held, followed, int(total or 0), int(distinct))
-    edge = (int(exact[-1]), top["word"].iloc[-1]) if len(top) else (0, "")
-    others = counts.where((F.col("n") < edge[0]) | ((F.col("n") == edge[0]) & (F.col("word") > edge[1])))
-    return model, others
+    return model, counts.where(F.col("n") < least)
 
 
 def score(docs: DataFrame, model: LanguageModel, others: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
