@@ -146,8 +146,9 @@ def similar_texts(docs: DataFrame, id: str, text: str, words: int, threshold: fl
     own = cell(F.col("level"), F.pmod(F.xxhash64("node"), F.col("cells")))
     others = F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)
     two = lambda a, b: F.struct(F.least(a, b).alias("one"), F.greatest(a, b).alias("two"))
+    at_level = lambda level: lambda part: two(F.col("own"), cell(level, part))
     meets = F.when(F.col("cells") == 1, F.array(two(own, own))).otherwise(
-        F.concat(*[F.transform(others, lambda x, d=d: two(F.col("own"), cell(F.col("level") + d, x))) for d in (-1, 0, 1)])
+        F.concat(*[F.transform(others, at_level(F.col("level") + step)) for step in (-1, 0, 1)])
     )
     texts = first_per_key(docs.select(docs[id].alias("id"), docs[text].alias("text")), node(F.col("text")), "id")
     texts = texts.select(F.col("key").alias("node"), "doc.text").join(members, "node").withColumn("level", level)
