@@ -4,10 +4,10 @@
     python -m eventide hot-urls --input FEEDS --output OUT [--n 1]
     python -m eventide login-alerts --input FEEDS --output OUT [--horizon-s 2]
     python -m eventide order-monitor --input FEEDS --output OUT [--horizon-s 900]
-    python -m eventide hot-items-stream --source DIR --checkpoint CKPT --output OUT [--n 1] [--no-drain]
-    python -m eventide hot-urls-stream --source DIR --checkpoint CKPT --output OUT [--n 1] [--no-drain]
+    python -m eventide hot-items-stream --source DIR --checkpoint CKPT --output OUT [--n 1] [--drain]
+    python -m eventide hot-urls-stream --source DIR --checkpoint CKPT --output OUT [--n 1] [--drain]
     python -m eventide login-alerts-stream --source DIR --checkpoint CKPT --output OUT
-    python -m eventide order-monitor-stream --source DIR --checkpoint CKPT --output OUT [--no-drain]
+    python -m eventide order-monitor-stream --source DIR --checkpoint CKPT --output OUT [--drain]
     python -m eventide land-order-lines --source DIR --checkpoint CKPT --output OUT
 
 Batch jobs read ``<feed>.parquet`` tables from the input folder; streaming
@@ -36,16 +36,16 @@ BATCH = {
 
 STREAMS = {
     "hot-items-stream": lambda s, a: run_leaderboard_stream(
-        s, StreamSource(a.source, "user_behavior"), a.checkpoint, a.output, a.n, not a.no_drain
+        s, StreamSource(a.source, "user_behavior"), a.checkpoint, a.output, a.n, a.drain
     ),
     "hot-urls-stream": lambda s, a: run_leaderboard_stream(
-        s, StreamSource(a.source, "access_log"), a.checkpoint, a.output, a.n, not a.no_drain
+        s, StreamSource(a.source, "access_log"), a.checkpoint, a.output, a.n, a.drain
     ),
     "login-alerts-stream": lambda s, a: run_login_failure_stream(
         s, StreamSource(a.source, "login_attempts"), a.checkpoint, a.output
     ),
     "order-monitor-stream": lambda s, a: run_order_monitor_stream(
-        s, StreamSource(a.source, "order_lines"), a.checkpoint, a.output, drain=not a.no_drain
+        s, StreamSource(a.source, "order_lines"), a.checkpoint, a.output, drain=a.drain
     ),
     "land-order-lines": lambda s, a: run_ingest_order_lines(
         s, StreamSource(a.source, "order_lines"), a.checkpoint, a.output
@@ -68,7 +68,7 @@ def parser() -> argparse.ArgumentParser:
         j.add_argument("--checkpoint", required=True)
         j.add_argument("--output", required=True)
         j.add_argument("--n", type=int, default=1)
-        j.add_argument("--no-drain", action="store_true")
+        j.add_argument("--drain", action="store_true")
     return p
 
 

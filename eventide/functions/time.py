@@ -38,7 +38,8 @@ def utc_text_seconds(text: str | Column) -> Column:
     parsed = F.try_to_timestamp(
         F.concat(_col(text), F.lit(" +0000")), F.lit(ORDER_TIME_PATTERN + " xx")
     )
-    return F.unix_seconds(parsed)
+    shaped = _col(text).rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    return F.when(shaped, F.unix_seconds(parsed))
 
 
 def utc_wall_clock(ts: str | Column, pattern: str) -> Column:

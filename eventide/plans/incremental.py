@@ -42,14 +42,15 @@ def merge_slice(
     rows = behavior.where((F.col("seq") >= lo) & (F.col("seq") < hi))
     counts = sliding_counts(filters.page_views(rows), ["item_id"], "epoch_s", WINDOW_S, SLIDE_S, "view_count")
     slice_path = f"{table}/counts/slice={lo}_{hi}"
-    counts.withColumn("window_day", _window_day("window_end")).write.mode("overwrite").partitionBy(
+    counts = counts.withColumn("window_day", _window_day("window_end"))
+    counts.write.mode("overwrite").partitionBy(
         "window_day"
     ).parquet(slice_path)
     # The touched days: one value per day, a small list.
-    days = [r[0] for r in spark.read.parquet(slice_path).select("window_day").distinct().collect()]
+    days = [r[0] for r in spark.read.schema(counts.schema).parquet(slice_path).select("window_day").distinct().collect()]
     if not days:
         return
-    stored = spark.read.parquet(f"{table}/counts").where(F.col("window_day").isin(days))
+    stored = spark.read.schema(counts.schema).parquet(f"{table}/counts").where(F.col("window_day").isin(days))
     totals = stored.groupBy("window_day", "window_end", "item_id").agg(
         F.sum("view_count").cast("bigint").alias("view_count")
     )

@@ -73,7 +73,7 @@ def run_order_timeout_monitor(
     _write(orders.rejects(parsed), f"{output}/rejects")
     routed = orders.routed(orders.match_outcomes(orders.events(parsed), horizon_s))
     _write(routed, f"{output}/outcomes", partition_by="outcome")
-    written = spark.read.parquet(f"{output}/outcomes").select(*OUTCOME_COLUMNS)
+    written = spark.read.schema(routed.schema).parquet(f"{output}/outcomes").select(*OUTCOME_COLUMNS)
     orders.outcome_lines(written).select("line").write.mode("overwrite").text(f"{output}/export")
     return written
 

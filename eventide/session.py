@@ -1,8 +1,9 @@
 """Where jobs keep their checkpoints and output tables.
 
 Jobs write only below the folder the cluster names in ``spark.checkpoint.dir``,
-which every executor can reach. A session without that setting (a local run)
-gets a fresh folder of its own, set once for the whole session.
+which every executor can reach. A local session without that setting gets a
+fresh folder of its own, set once for the whole session; on a cluster its absence
+is an error.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     local = tempfile.mkdtemp(prefix="eventide-")
     sc.setCheckpointDir(local)
     return local
