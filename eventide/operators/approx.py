@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import END, PANE, pane_of, window_end_ts, window_ends
+from eventide.operators.windows import (
+    END,
+    PANE,
+    block_panes_for,
+    fan_out_by_block,
+    pane_of,
+    panes_per_window,
+    window_end_ts,
+)
 
 EPSILON = 0.001
 
@@ -37,8 +45,9 @@ def pruned_sliding_counts(
     # One row per pane: as small as the time span divided by the slide.
     totals = panes.groupBy(PANE).agg(F.sum("_n").alias("_total"))
     kept = panes.join(totals, PANE).where(F.col("_n") > F.lit(epsilon) * F.col("_total"))
-    fanned = kept.select(key, "_n", F.explode(window_ends(F.col(PANE), size_s, slide_s)).alias(END))
-    sums = fanned.groupBy(END, key).agg(F.sum("_n").cast("bigint").alias(count_col))
+    last = F.col(PANE) + panes_per_window(size_s, slide_s)
+    fanned = fan_out_by_block(kept, [key], ["_n"], F.col(PANE) + 1, last, block_panes_for(size_s, slide_s))
+    sums = fanned.groupBy("_blk", END, key).agg(F.sum("_n").cast("bigint").alias(count_col))
     return sums.select(window_end_ts(END, slide_s).alias("window_end"), key, count_col)
 
 

@@ -4,8 +4,7 @@ Ranking is ``row_number`` over the group ordered by the measure descending and
 the key ascending, so ties are broken by the key and reruns give the same
 ranks. Spark plans it as a partial ``WindowGroupLimit`` before the shuffle and a
 final one after it, so each task ships at most N rows per group. For N = 1 the
-winner is a plain aggregate, the minimum of (-measure, key), which is combined
-map-side by hashing instead of sorting.
+winner is a plain aggregate, the minimum of (-measure, key), combined map-side.
 """
 
 from __future__ import annotations

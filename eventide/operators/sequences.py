@@ -71,6 +71,33 @@ def pairs_within(
     return joined.select(*keys, *[first_prefix + c for c in cols], *[second_prefix + c for c in cols])
 
 
+def pair_counts(events: DataFrame, key: str, time_s: str, horizon_s: int) -> DataFrame:
+    """How many pairs of ``pairs_within`` end in each second, without listing them.
+
+    One row per key and second with an event: ``key``, ``time_s``, ``pairs`` (pairs
+    whose later event lies in this second) and ``paired`` (whether the second's
+    events belong to any pair). Every event is counted in its own second and in
+    those less than the horizon away, combined map-side, so a hot key costs one
+    row per second and task. Meant for horizons of a few seconds.
+    """
+    if horizon_s <= 0:
+        raise ValueError("horizon must be positive")
+    shift = F.explode(F.sequence(F.lit(1 - horizon_s), F.lit(horizon_s - 1))).alias("_shift")
+    spread = events.select(key, F.col(time_s).alias("_time"), shift)
+    counts = spread.groupBy(key, (F.col("_time") + F.col("_shift")).alias(time_s)).agg(
+        F.count_if(F.col("_shift") == 0).alias("_own"),
+        F.count_if(F.col("_shift") > 0).alias("_before"),
+        F.count_if(F.col("_shift") < 0).alias("_after"),
+    )
+    inside = F.expr("_own * (_own - 1) div 2")
+    return counts.where(F.col("_own") > 0).select(
+        key,
+        time_s,
+        (inside + F.col("_own") * F.col("_before")).alias("pairs"),
+        (F.col("_own") + F.col("_before") + F.col("_after") > 1).alias("paired"),
+    )
+
+
 def first_follower(
     events: DataFrame,
     key: str,

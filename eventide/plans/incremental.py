@@ -5,6 +5,7 @@ The table folder holds two tables:
 * ``counts``: per-window item view counts of each slice, under
   ``slice=<lo>_<hi>/window_day=<day>``. A run overwrites only its own slice's
   folder, so rerunning a slice replaces identical counts.
+  Slices may not overlap, as shared rows would count twice.
 * ``leaderboard``: the ranked rows, partitioned by the UTC day of the window
   end. A run rewrites only the days its slice touched, from the counts of all
   slices for those days (dynamic partition overwrite), so late rows rewrite
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,27 @@ def _window_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def stored_slices(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    """Bounds of the slices that the table at ``table`` holds counts of."""
+    try:
+        names = spark.read.schema("slice string").parquet(f"{table}/counts").distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [tuple(map(int, r.slice.split("_"))) for r in names]
+
+
 def merge_slice(
     spark: SparkSession, behavior: DataFrame, lo: int, hi: int, table: str, n: int = 1
 ) -> None:
-    """Add the rows with ``lo <= seq < hi`` to the leaderboard table at ``table``."""
+    """Add the rows with ``lo <= seq < hi`` to the leaderboard table at ``table``.
+
+    A slice may be merged again, but may not overlap another one.
+    """
+    for other in stored_slices(spark, table):
+        if other != (lo, hi) and lo < other[1] and other[0] < hi:
+            raise ValueError(f"slice {lo} to {hi} overlaps the merged slice {other[0]} to {other[1]}")
     rows = behavior.where((F.col("seq") >= lo) & (F.col("seq") < hi))
     counts = sliding_counts(filters.page_views(rows), ["item_id"], "epoch_s", WINDOW_S, SLIDE_S, "view_count")
     slice_path = f"{table}/counts/slice={lo}_{hi}"

@@ -173,29 +173,18 @@ def approx_payment_latency_quantiles(
 
 def late_payments(spark: SparkSession, folder: str, horizon_s: int = HORIZON_S) -> DataFrame:
     """Timed-out creates that were paid later anyway, with the first later payment."""
-    ev = events(parsed_lines(spark, folder))
-    timed_out = match_outcomes(ev, horizon_s).where(F.col("outcome") == F.lit(TIMEOUT))
-    leads = timed_out.select(
-        F.col("create_seq").alias("seq"),
-        "order_id",
-        F.col("create_epoch_s").alias("epoch_s"),
-        F.lit(order_fn.CREATED).alias("status"),
-        F.lit(None).cast("double").alias("price"),
-        F.lit(True).alias("_timed_out"),
-    )
-    pays = ev.where(F.col("status") == F.lit(order_fn.PAID)).select(
-        "seq", "order_id", "epoch_s", "status", "price", F.lit(False).alias("_timed_out")
-    )
     nxt = next_follower_unbounded(
-        leads.unionByName(pays),
+        events(parsed_lines(spark, folder)),
         key="order_id",
         time_s="epoch_s",
         seq="seq",
-        is_lead=F.col("_timed_out"),
+        is_lead=F.col("status") == F.lit(order_fn.CREATED),
         is_follow=F.col("status") == F.lit(order_fn.PAID),
         bucket_s=horizon_s,
         payload=["price"],
-    ).where(F.col("next").isNotNull())
+    )
+    # A create has timed out if even its first payment came no sooner than the horizon.
+    nxt = nxt.where(F.col("next.epoch_s") - F.col("epoch_s") >= horizon_s)
     return nxt.select(
         F.col("seq").alias("create_seq"),
         "order_id",

@@ -170,8 +170,11 @@ def test_empty_and_null_inputs_give_no_rows(spark, scratch):
 def test_prices_render_as_plain_shortest_decimals(spark):
     from eventide.functions.text import double_text
 
-    values = [295.0, 17.6, 1e7, 0.0001, 12345678.9, 5029.18]
+    values = [295.0, 17.6, 1e7, 0.0001, 12345678.9, 5029.18, 1e-20, -1.25e-7, 1e25, 1.7976931348623157e308]
     df = spark.createDataFrame([(v,) for v in values], "p double")
-    assert [r[0] for r in df.select(double_text("p")).collect()] == [
+    texts = [r[0] for r in df.select(double_text("p")).collect()]
+    assert texts[:9] == [
         "295.0", "17.6", "10000000.0", "0.0001", "12345678.9", "5029.18",
+        "0.00000000000000000001", "-0.000000125", "10000000000000000000000000.0",
     ]
+    assert [float(t) for t in texts] == values and "E" not in texts[-1]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventide.operators.lateness import prior_max
-from eventide.operators.sequences import first_follower, pairs_within
+from eventide.operators.sequences import first_follower, pair_counts, pairs_within
 from eventide.operators.windows import sliding_counts
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -64,7 +64,7 @@ def test_first_follower_equal_brute_force(spark, rows, horizon):
 def test_prior_max_across_blocks(spark, values):
     data = [(i * 3 + 7, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(data, "seq long, v long")
-    got = {r.seq: r.m for r in prior_max(df, "seq", "v", "m", rows_per_block=5).collect()}
+    got = {r.seq: r.m for r in prior_max(df, "seq", "v", "m", block_width=5, blocks_per_group=2).collect()}
     running, want = None, {}
     for seq, v in data:
         want[seq] = running
@@ -107,3 +107,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert p == sorted(map(tuple, logins.login_failure_pairs(spark, sf0001).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@SETTINGS
+@given(
+    fails=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 9), st.sampled_from(["x", "y", None])), min_size=1, max_size=30),
+    horizon=st.integers(1, 4),
+)
+def test_pair_counts_equal_listed_pairs(spark, fails, horizon):
+    df = spark.createDataFrame([(i, *f) for i, f in enumerate(fails)], "seq long, user_id string, epoch_s long, ip string")
+    got = {(r.user_id, r.epoch_s): (r.pairs, r.paired) for r in pair_counts(df, "user_id", "epoch_s", horizon).collect()}
+    want = {}
+    for i, (user, at, _) in enumerate(fails):
+        others = [(t, j) for j, (u, t, _) in enumerate(fails) if u == user and j != i and abs(t - at) < horizon]
+        pairs, paired = want.get((user, at), (0, False))
+        want[user, at] = pairs + sum(other < (at, i) for other in others), paired or bool(others)
+    assert got == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_text_seconds
@@ -36,6 +37,17 @@ def test_a_slice_without_views_changes_nothing(spark, scratch):
     assert run_incremental(spark, scratch, f"{scratch}/two", [(0, 1), (1, 2)]).count() == once == 12
 
 
+def test_overlapping_slices_are_refused(spark, scratch):
+    rows = [(i, 1, 7, 1, "pv", 1748822400 + i) for i in range(4)]
+    schema = "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/user_behavior.parquet")
+    run_incremental(spark, scratch, f"{scratch}/board", [(0, 2)])
+    with pytest.raises(ValueError, match="overlaps"):
+        run_incremental(spark, scratch, f"{scratch}/board", [(0, 4)])
+    merged = run_incremental(spark, scratch, f"{scratch}/board", [(0, 2), (2, 4)])
+    assert {r.view_count for r in merged.collect()} == {4}
+
+
 def test_times_have_exactly_one_shape(spark):
     texts = ["2025-06-02 00:00:00", "+12025-06-02 00:00:00", "-2025-06-02 00:00:00", "2025-06-02 00:00:00\n", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_text_seconds(F.col("t")).alias("s")).collect()
