@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from eventide import schemas
 
-# 2017-11-26 01:00:00 UTC, the time of the sample feeds below.
-SAMPLE_EPOCH = 1511658000
+# 2025-06-02 00:00:00 UTC, where the made-up feeds start.
+SAMPLE_EPOCH = 1748822400
 
 
 def write_feed(spark: SparkSession, folder: str, feed: str, rows: list[tuple]) -> None:
