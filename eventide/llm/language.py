@@ -117,8 +117,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
     rows = rows.where("text is not null and lang is not null")
     start = F.pmod("order", F.greatest(F.lit(1), F.length("text") - excerpt + 1)).cast("int") + 1
     rows = rows.select("lang", "order", F.substring("text", start, F.lit(excerpt)).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    sample = rows.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text").toPandas().sort_values(["lang", "text"])
+    # ranked in parts first, so that no task sorts all texts of a language
+    rows = rows.withColumn("part", F.monotonically_increasing_id() % 64)
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= per_language)
+    sample = rows.select("lang", "text").toPandas().sort_values(["lang", "text"])
     languages = sorted(set(sample["lang"]))
     network = ByteNetwork.random(languages)
     if languages:
