@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 PAGE_VIEW = "pv"
 BUY = "buy"
 FAILED = "failed"
+SUCCESS = "success"
+# The account id of requests without a sign-in.
+NOT_SIGNED_IN = "-"
 # The shopping actions of the behaviour feed, in funnel order.
 BEHAVIORS = ("pv", "cart", "fav", "buy", "click")
 

@@ -37,10 +37,10 @@ def _window_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def stored_slices(spark: SparkSession, table: str) -> list[tuple[int, int]]:
-    """Bounds of the slices that the table at ``table`` holds counts of."""
+def stored_slices(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """Bounds of the slices stored below ``path``."""
     try:
-        names = spark.read.schema("slice string").parquet(f"{table}/counts").distinct().collect()
+        names = spark.read.schema("slice string").parquet(path).distinct().collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -48,6 +48,13 @@ def stored_slices(spark: SparkSession, table: str) -> list[tuple[int, int]]:
     return [tuple(map(int, r.slice.split("_"))) for r in names]
 
 
+def refuse_overlap(spark: SparkSession, path: str, lo: int, hi: int) -> None:
+    """Raise an error if another slice stored below ``path`` shares rows with this one."""
+    for other in stored_slices(spark, path):
+        if other != (lo, hi) and lo < other[1] and other[0] < hi:
+            raise ValueError(f"slice {lo} to {hi} overlaps the merged slice {other[0]} to {other[1]}")
+
+
 def merge_slice(
     spark: SparkSession, behavior: DataFrame, lo: int, hi: int, table: str, n: int = 1
 ) -> None:
@@ -55,9 +62,7 @@ def merge_slice(
 
     A slice may be merged again, but may not overlap another one.
     """
-    for other in stored_slices(spark, table):
-        if other != (lo, hi) and lo < other[1] and other[0] < hi:
-            raise ValueError(f"slice {lo} to {hi} overlaps the merged slice {other[0]} to {other[1]}")
+    refuse_overlap(spark, f"{table}/counts", lo, hi)
     rows = behavior.where((F.col("seq") >= lo) & (F.col("seq") < hi))
     counts = sliding_counts(filters.page_views(rows), ["item_id"], "epoch_s", WINDOW_S, SLIDE_S, "view_count")
     slice_path = f"{table}/counts/slice={lo}_{hi}"

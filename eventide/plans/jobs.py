@@ -1,4 +1,4 @@
-"""The four publishing jobs: read a feed, compute, and write result tables.
+"""The publishing jobs: read a feed, compute, and write result tables.
 
 Each job takes its input folder, an output folder and its parameters, writes
 its tables below the output folder (a rerun replaces them), and returns the
@@ -10,10 +10,11 @@ later on recomputes from the written files, not from the raw feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.functions.text import ITEM_LABEL, URL_LABEL
 from eventide.operators.reports import leaderboard_report
-from eventide.plans import access, behavior, logins, orders
+from eventide.plans import access, behavior, logins, orders, shoppers
 from eventide.session import run_dir
 from eventide.sources.tables import read_access_log, read_login_attempts, read_user_behavior
 
@@ -78,6 +79,44 @@ def run_order_timeout_monitor(
     return written
 
 
+def _published(df: DataFrame, path: str) -> DataFrame:
+    _write(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_user_sessions(spark: SparkSession, source: str, output: str, gap_s: int = shoppers.SESSION_GAP_S) -> DataFrame:
+    """Shoppers' visits, as a table."""
+    return _published(shoppers.user_sessions(spark, source, gap_s), f"{output}/sessions")
+
+
+def run_visitor_retention(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Returning viewers by first day, as a table."""
+    return _published(shoppers.visitor_retention(spark, source), f"{output}/retention")
+
+
+def run_next_viewed_items(
+    spark: SparkSession, source: str, output: str, n: int = 3, horizon_s: int = shoppers.NEXT_VIEW_S
+) -> DataFrame:
+    """The items viewed next most often, as a table."""
+    return _published(shoppers.next_viewed_items(spark, source, n, horizon_s), f"{output}/next_items")
+
+
+def run_account_takeovers(
+    spark: SparkSession, source: str, output: str, horizon_s: int = logins.HORIZON_S, activity_s: int = logins.ACTIVITY_S
+) -> DataFrame:
+    """Sign-ins that succeeded after a burst of failures, with the activity that followed, as a table."""
+    successes = logins.successes_after_bursts(read_login_attempts(spark, source), horizon_s)
+    return _published(logins.with_activity(successes, read_access_log(spark, source), activity_s), f"{output}/takeovers")
+
+
+def run_price_mismatches(spark: SparkSession, source: str, output: str, horizon_s: int = orders.HORIZON_S) -> DataFrame:
+    """Payments that differ from the order's price, as a table, and their number and sum for each day."""
+    found = _published(orders.price_mismatches(orders.outcomes_of(spark, source, horizon_s)), f"{output}/mismatches")
+    daily = found.groupBy("day").agg(F.count(F.lit(1)).alias("mismatches"), F.sum("price_diff").alias("price_diff"))
+    _write(daily, f"{output}/daily")
+    return found
+
+
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the hot-items leaderboard (top 1) and its report under the shared folder."""
     return run_hot_items(spark, folder, run_dir(spark, "hot_items_job"))
@@ -103,3 +142,28 @@ def quarantine_order_line_rejects(spark: SparkSession, folder: str) -> DataFrame
     out = f"{run_dir(spark, 'order_line_rejects')}/quarantine"
     _write(orders.order_line_rejects(spark, folder), out)
     return spark.read.parquet(out)
+
+
+def user_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each shopper's visits under the shared folder."""
+    return run_user_sessions(spark, folder, run_dir(spark, "user_sessions_job"))
+
+
+def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish how many of each day's new viewers came back, and when."""
+    return run_visitor_retention(spark, folder, run_dir(spark, "visitor_retention_job"))
+
+
+def next_viewed_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three items most often viewed next after each item."""
+    return run_next_viewed_items(spark, folder, run_dir(spark, "next_viewed_items_job"))
+
+
+def account_takeover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish sign-ins that succeeded after a burst of failures, with the activity that followed."""
+    return run_account_takeovers(spark, folder, run_dir(spark, "account_takeover_job"))
+
+
+def payment_price_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish payments that differ from the order's price, and their daily sums."""
+    return run_price_mismatches(spark, folder, run_dir(spark, "payment_price_mismatches"))

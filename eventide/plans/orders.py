@@ -149,6 +149,19 @@ def payment_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_mismatches(outcomes: DataFrame) -> DataFrame:
+    """Paid creates whose payment has another price, with the UTC day of the create."""
+    return outcomes.where(F.col("create_price") != F.col("pay_price")).select(
+        utc_day("create_epoch_s").alias("day"),
+        "create_seq",
+        "order_id",
+        "create_price",
+        "pay_seq",
+        "pay_price",
+        (F.col("pay_price") - F.col("create_price")).alias("price_diff"),
+    )
+
+
 def approx_payment_latency_quantiles(
     spark: SparkSession, folder: str, accuracy: int = 10_000
 ) -> DataFrame:
