@@ -106,22 +106,26 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500, excerpt: int = 1000) -> ByteNetwork:
+#: The sample of a language is drawn in so many parts, so that no task ranks all its texts.
+SAMPLE_PARTS = 50
+
+
+def train(
+    labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 1500, excerpt: int = 1000
+) -> ByteNetwork:
     """Fit the network to at most ``per_language`` labelled texts of each language.
 
-    From each text, an excerpt of at most ``excerpt`` characters from a place set
-    by the text's hash is used. Null texts and labels are left out; without any
-    labelled text the network knows no language.
+    The hash of id and text decides which ones, and from which place in each text
+    an excerpt of at most ``excerpt`` characters is taken. Null texts and labels
+    are left out; without any labelled text the network knows no language.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("order"))
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(id, text).alias("order"))
     rows = rows.where("text is not null and lang is not null")
     start = F.pmod("order", F.greatest(F.lit(1), F.length("text") - excerpt + 1)).cast("int") + 1
     rows = rows.select("lang", "order", F.substring("text", start, F.lit(excerpt)).alias("text"))
-    # ranked in parts first, so that no task sorts all texts of a language
-    rows = rows.withColumn("part", F.monotonically_increasing_id() % 64)
-    for group in (["lang", "part"], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= per_language)
+    parts = min(SAMPLE_PARTS, per_language)
+    place = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("order"), F.lit(parts))).orderBy("order"))
+    rows = rows.withColumn("place", place).where(F.col("place") <= per_language // parts)
     sample = rows.select("lang", "text").toPandas().sort_values(["lang", "text"])
     languages = sorted(set(sample["lang"]))
     network = ByteNetwork.random(languages)
