@@ -3,28 +3,33 @@
 Counts are rounded to powers of a base. An n-gram of level q is put into the
 filter q times, once for each level up to its own; probing level after level
 until one is missing gives the count back. The filter holds the most frequent
-words and the pairs of the commonest ones, so its size is bounded by two
-parameters, whatever the corpus. The counts of all other words stay in a table,
-which the texts' rare words are joined to.
+words and pairs, so its size is bounded by two parameters, whatever the corpus.
+The counts of all other words and pairs stay in tables, which the texts' rare
+words and pairs are joined to.
 
 The model is a discounted word distribution, mixed with what follows the word
-before if both words are common. Unknown words share what the discount leaves.
+before if that is known. Unknown words share what the discount leaves.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from hashlib import md5
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import computed, saved
 
-#: Words whose counts are sent to every task, and those whose pairs are.
-FREQUENT, COMMON = 200_000, 1000
+#: Words and pairs whose counts are sent to every task.
+FREQUENT, PAIRS = 200_000, 1_000_000
+#: Texts whose pairs are looked up in the filter together.
+TOGETHER = 5000
 BASE, PROBES, BITS_PER_ENTRY = 1.2, 5, 8
 DISCOUNT, PAIR_WEIGHT = 0.5, 0.3
 #: The end of a text is a token; no word is empty.
@@ -36,6 +41,27 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
+class Places(dict):
+    """Numbers of words: the place of a frequent one, a negative hash for any other."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1 - int(md5(word, usedforsecurity=False).hexdigest()[:15], 16)
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def hashed(word: Column) -> Column:
+    """The number that ``Places`` gives to a word that isn't frequent."""
+    return -1 - F.conv(F.substring(F.md5(word), 1, 15), 16, 10).cast("long")
+
+
+def pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Numbers of pairs, apart from those of single words; negative if a word isn't frequent."""
+    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
+    return np.where((first >= 0) & (second >= 0), (first + 1) * 2**32 + second, (mixed | np.uint64(2**63)).view(np.int64))
+
+
 class CountFilter:
     """A Bloom filter of (n-gram, level); n-grams are given as numbers."""
 
@@ -75,72 +101,79 @@ class LanguageModel:
     frequent: list[bytes]
     exact: np.ndarray
     filter: CountFilter
-    followed: np.ndarray  # for each common word, the share of its followers that are common
+    least_pair: float  # what the filter gives for the rarest pair in it
     total: int
     distinct: int
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "tables"}
 
-    def prepare(self) -> tuple:
-        """What the filter says of all its possible n-grams, read once in each worker."""
+    def prepare(self) -> tuple[Places, np.ndarray, np.ndarray]:
+        """Places of the frequent words, and what the filter says of their counts, read once in each worker."""
         if "tables" not in self.__dict__:
-            common = len(self.followed)
-            single = np.maximum(self.filter.counts(np.arange(len(self.frequent))), 1) - DISCOUNT
-            single /= max(1, self.total)
-            pairs = self.filter.counts(pair_number(*np.divmod(np.arange(common * common), max(1, common)))).reshape(common, common)
-            held = single[:common].sum()
-            before = np.maximum(self.filter.counts(np.arange(common)), 1)
-            joint = PAIR_WEIGHT * pairs / before[:, None] + (1 - PAIR_WEIGHT) * single[None, :common]
-            rare = PAIR_WEIGHT * (1 - self.followed) / max(1e-9, 1 - held) + 1 - PAIR_WEIGHT
-            places = {w: i for i, w in enumerate(self.frequent)}
-            self.tables = places, np.log10(self.exact + 1.0), np.log10(single), np.log10(joint), np.log10(np.maximum(rare, 1e-6))
+            counts = np.maximum(self.filter.counts(np.arange(len(self.frequent))), 1)
+            self.tables = Places({w: i for i, w in enumerate(self.frequent)}), counts, (counts - DISCOUNT) / max(1, self.total)
         return self.tables
 
+    def gains(self, pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """``gain`` of pairs of frequent words."""
+        _, counts, single = self.prepare()
+        return gain(times, counts[(pairs >> 32) - 1], single[pairs & (2**32 - 1)])
+
     def measure(self, texts: list[str | None]) -> dict[str, list]:
-        """Sums over each text's frequent words, and its other words, whose counts are looked up elsewhere."""
-        places, exact, single, joint, rare = self.prepare()
-        common = len(self.followed)
-        out: dict[str, list] = {"n_tokens": [], "n_frequent": [], "base": [], "model": [], "others": []}
-        for text in texts:
-            words = tokens(text)
-            at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-            known = at >= 0
-            model = np.where(known, single[at], 0.0) if len(single) else np.zeros(len(at))
-            before = np.concatenate([[-1], at[:-1]])
-            after_common = (before >= 0) & (before < common)
-            both = after_common & known & (at < common)
-            model[both] = joint[before[both], at[both]]
-            other = after_common & ~both
-            model[other] += rare[before[other]]
-            out["n_tokens"].append(len(words))
-            out["n_frequent"].append(int(known.sum()))
-            out["base"].append(float(exact[at[known]].sum()))
-            out["model"].append(float(model.sum()))
-            out["others"].append([words[i].decode("utf-8", "replace") for i in np.flatnonzero(~known)])
+        """Sums over each text's frequent words and pairs, and its other ones, whose counts are looked up elsewhere."""
+        places, _, single = self.prepare()
+        exact, single = np.log10(self.exact + 1.0), np.log10(single)
+        out: dict[str, list] = {"n_tokens": [], "n_frequent": [], "base": [], "model": [], "others": [], "pairs": []}
+        for start in range(0, len(texts), TOGETHER):
+            numbers = []
+            for text in texts[start : start + TOGETHER]:
+                words = tokens(text)
+                at = places.of(words)
+                known = at[at >= 0]
+                numbers.append(pair_numbers(at[:-1], at[1:]))
+                out["n_tokens"].append(len(words))
+                out["n_frequent"].append(len(known))
+                out["base"].append(float(exact[known].sum()))
+                out["model"].append(float(single[known].sum()))
+                out["others"].append([words[i].decode("utf-8", "replace") for i in np.flatnonzero(at < 0)])
+            distinct, back = np.unique(np.concatenate(numbers), return_inverse=True)
+            times = np.zeros(len(distinct))
+            times[distinct >= 0] = self.filter.counts(distinct[distinct >= 0])
+            held = times >= self.least_pair
+            gains = np.zeros(len(distinct))
+            gains[held] = self.gains(distinct[held], times[held])
+            ends = np.cumsum([len(n) for n in numbers])
+            for i, (own, end) in enumerate(zip(numbers, ends), start):
+                places_of = back[end - len(own) : end]
+                out["model"][i] += float(gains[places_of].sum())
+                out["pairs"].append(own[~held[places_of]])
         return out
 
 
-def pair_number(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Number of a pair of common words, apart from those of single words."""
-    return (first + 1) * 2**32 + second
+def gain(times: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """What a pair seen so many times adds to the log10 probability of its second word, against a pair never seen."""
+    return np.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * times / (before * single))
 
 
-def frequent_from(counts: DataFrame) -> int:
-    """The count from which on words are frequent: the least with which at most FREQUENT are, to within 1 %."""
+def frequent_from(counts: DataFrame, limit: int) -> int:
+    """The count from which on words or pairs are frequent: the least with which at most ``limit`` are, to within 1 %."""
     level = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1.01)))
-    steps = counts.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("words")).collect()
+    steps = counts.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("grams")).collect()
     held, cut = 0, max((s.most for s in steps), default=0) + 1
     for step in sorted(steps, key=lambda s: -s.level):
-        held += step.words
-        if held > FREQUENT:
+        held += step.grams
+        if held > limit:
             break
         cut = step.least
     return cut
 
 
-def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
-    """The model of all texts, and the counts (``word``, ``n``) of the words that it doesn't hold itself."""
+def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame, DataFrame]:
+    """The model of all texts, and what it doesn't hold itself: counts of words (``word``, ``n``) and of pairs.
+
+    Pairs have ``pair``, ``n``, and if a word isn't frequent, the numbers of both (``first``, ``second``).
+    """
 
     def counted(texts: list[str | None]) -> dict[str, list]:
         counts = Counter()
@@ -155,34 +188,68 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame
     counts = counts.select(F.explode(F.arrays_zip("words", "times")).alias("x")).groupBy(F.col("x.words").alias("word")).agg(F.sum("x.times").alias("n"))
     counts = saved(counts, "lm-counts")
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    least = frequent_from(counts)
-    top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    least = frequent_from(counts, FREQUENT)
+    top = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     frequent, exact = [w.encode() for w in top["word"]], top["n"].to_numpy(np.int64)
-    places = {w: i for i, w in enumerate(frequent[:COMMON])}
-    common = len(places)
-
-    def paired(texts: list[str | None]) -> dict[str, list]:
-        numbers = [np.zeros(0, np.int64)]
-        for text in texts:
-            words = tokens(text)
-            at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-            both = (at[:-1] >= 0) & (at[1:] >= 0)
-            numbers.append(at[:-1][both] * common + at[1:][both])
-        pairs, times = np.unique(np.concatenate(numbers), return_counts=True)
-        rest = [[]] * (len(texts) - 1)
-        return {"pairs": [pairs, *rest][: len(texts)], "times": [times, *rest][: len(texts)]}
-
-    pairs = computed(texts, "text", paired, pairs="array<long>", times="array<long>")
-    pairs = pairs.select(F.explode(F.arrays_zip("pairs", "times")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.times").alias("n")).toPandas()
-    first, second = np.divmod(pairs["pair"].to_numpy(np.int64), max(1, common))
-    times = pairs["n"].to_numpy(np.int64)
-    followed = np.minimum(1, np.bincount(first, times, common) / np.maximum(1, exact[:common]))
-    held = CountFilter(np.concatenate([np.arange(len(frequent)), pair_number(first, second)]), np.concatenate([exact, times]))
-    model = LanguageModel(frequent, exact, held, followed, int(total or 0), int(distinct))
-    return model, counts.where(F.col("n") < least)
-
-
-def score(docs: DataFrame, model: LanguageModel, others: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    places = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Places({w: i for i, w in enumerate(places.value)})
+        for batch in batches:
+            firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for text in batch.column(0).to_pylist():
+                at = numbers.of(tokens(text))
+                firsts.append(at[:-1])
+                seconds.append(at[1:])
+            first, second = np.concatenate(firsts), np.concatenate(seconds)
+            pairs, at, times = np.unique(pair_numbers(first, second), return_index=True, return_counts=True)
+            rare = pairs < 0
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, times, first[at] * rare, second[at] * rare)], ["pair", "n", "first", "second"])
+
+    pairs = texts.mapInArrow(paired, "pair long, n long, first long, second long")
+    pairs = saved(pairs.groupBy("pair").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second")), "lm-pairs")
+    plain = pairs.where("pair >= 0")
+    least_pair = frequent_from(plain, PAIRS)
+    # as Arrow columns, since a million row objects would fill the driver's memory
+    top_pairs, times = (c.to_numpy() for c in plain.where(F.col("n") >= least_pair).select("pair", "n").toArrow().columns)
+    held = CountFilter(np.concatenate([np.arange(len(frequent)), top_pairs]), np.concatenate([exact, times]))
+    model = LanguageModel(frequent, exact, held, float(held.counts(top_pairs).min(initial=np.inf)), int(total or 0), int(distinct))
+    return model, counts.where(F.col("n") < least), pairs.where((F.col("pair") < 0) | (F.col("n") < least_pair))
+
+
+def pair_gains(found: DataFrame, pairs: DataFrame, model: Broadcast, others: DataFrame) -> DataFrame:
+    """``row`` and ``gain`` of the found pairs (``row``, ``pair``) that were seen in training."""
+    known = others.groupBy(hashed(F.col("word")).alias("key")).agg(F.max("n").alias("key_n"))
+    # each of these pairs is joined by a word that isn't frequent, so no key has many rows
+    rare = pairs.where("pair < 0").withColumn("key", F.when(F.col("first") < 0, F.col("first")).otherwise(F.col("second"))).join(known, "key").drop("key")
+    both = (F.col("first") < 0) & (F.col("second") < 0)
+    one = rare.where(~both).withColumn("second_n", F.col("key_n"))
+    two = rare.where(both).join(known.select(F.col("key").alias("second"), F.col("key_n").alias("second_n")), "second")
+    counted = one.unionByName(two).select("pair", "n", "first", "second", F.col("key_n").alias("first_n"), "second_n")
+
+    def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, counts, single = model.value.prepare()
+        # one more place, for words that aren't frequent
+        counts, single = np.append(counts, 0), np.append(single, 0)
+        for batch in batches:
+            pair, n, first, second, first_n, second_n = (batch.column(i).to_numpy() for i in range(6))
+            before = np.where(first < 0, first_n, counts[np.maximum(first, -1)])
+            own = np.where(second < 0, (second_n - DISCOUNT) / max(1, model.value.total), single[np.maximum(second, -1)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(gain(n, before, own))], ["pair", "n", "gain"])
+
+    def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, n, gains = (batch.column(i).to_numpy() for i in (1, 2, 3))
+            gains = gains.copy()
+            gains[pair >= 0] = model.value.gains(pair[pair >= 0], n[pair >= 0])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gains)], ["row", "gain"])
+
+    # gains of frequent words' pairs follow from their counts, which take less room on the way
+    table = pairs.where("pair >= 0").select("pair", "n", F.lit(0.0).alias("gain")).union(counted.mapInArrow(mixed, "pair long, n long, gain double"))
+    return found.join(table, "pair").select("row", "pair", "n", "gain").mapInArrow(plain, "row long, gain double")
+
+
+def score(docs: DataFrame, model: LanguageModel, others: DataFrame, pairs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every whole text.
 
     ``base_score`` is the log10 probability by add-one counts of single words,
@@ -191,15 +258,19 @@ def score(docs: DataFrame, model: LanguageModel, others: DataFrame, id: str = "d
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(docs[id].alias("id"), docs[text].alias("text"), F.monotonically_increasing_id().alias("row"))
-    measured = computed(rows, "text", lambda texts: sent.value.measure(texts), n_tokens="long", n_frequent="long", base="double", model="double", others="array<string>")
+    measured = computed(rows, "text", lambda texts: sent.value.measure(texts), n_tokens="long", n_frequent="long", base="double", model="double", others="array<string>", pairs="array<long>")
     measured = saved(measured, "lm-texts")
     words = measured.select("row", F.explode("others").alias("word")).join(others, "word", "left")
     n, total = F.coalesce("n", F.lit(0)), max(1, model.total)
     chance = F.when(n > 0, n - DISCOUNT).otherwise(max(DISCOUNT, DISCOUNT * model.distinct)) / total
     rest = words.groupBy("row").agg(F.count("n").alias("rest_known"), F.sum(F.log10(n + 1.0)).alias("rest_base"), F.sum(F.log10(chance)).alias("rest_model"))
+    gains = pair_gains(measured.select("row", F.explode("pairs").alias("pair")), pairs, sent, others).groupBy("row").agg(F.sum("gain").alias("gains"))
     zero = lambda name: F.coalesce(name, F.lit(0))
-    return measured.join(rest, "row", "left").select(
-        F.col("id").alias(id), "n_tokens", (F.col("n_frequent") + zero("rest_known")).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+    known = F.col("n_frequent") + zero("rest_known")
+    # each known word but the end, which is last, has one after it
+    mixed = F.greatest(known - 1, F.lit(0)) * float(np.log10(1 - PAIR_WEIGHT))
+    return measured.join(rest, "row", "left").join(gains, "row", "left").select(
+        F.col("id").alias(id), "n_tokens", known.alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base") + zero("rest_base") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
-        (F.col("model") + zero("rest_model")).alias("score"),
+        (F.col("model") + zero("rest_model") + mixed + zero("gains")).alias("score"),
     )

@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -197,16 +198,23 @@ def test_nearest_vectors(spark):
 
 def test_language_model_counts(spark, docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
-    monkeypatch.setattr(language_model, "COMMON", 10)
-    model, others = language_model.train(docs.where("doc_id % 2 = 0"))
+    monkeypatch.setattr(language_model, "PAIRS", 10)
+    model, others, pairs = language_model.train(docs.where("doc_id % 2 = 0"))
     counts = Counter(w for r in made_up() if r[0] % 2 == 0 for w in language_model.tokens(r[1]))
     texts = {r[0]: language_model.tokens(r[1]) for r in made_up()}
     total = sum(counts.values())
-    for r in language_model.score(docs, model, others).collect():
+    followed = Counter(p for r in made_up() if r[0] % 2 == 0 for p in pairwise(language_model.tokens(r[1])))
+
+    def chance(before, word):
+        single = (counts[word] - 0.5 if word in counts else 0.5 * len(counts)) / total
+        return 0.3 * followed[before, word] / counts[before] + 0.7 * single if before in counts else single
+
+    for r in language_model.score(docs, model, others, pairs).collect():
         words = texts[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
-        assert r.score < 0
+        # the filter rounds the counts of frequent words and pairs
+        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in pairwise([None, *words])), rel_tol=0.02, abs_tol=0.05)
 
 
 def test_count_filter_returns_rounded_counts():
