@@ -3,8 +3,9 @@
 Documents longer than the longest sequence are cut into pieces. Pieces are dealt
 at random into groups of bounded size, and each group is packed by best fit: the
 longest piece first, each into the open bin that it fills best. A piece that fits
-nowhere opens a bin of the length that costs least for it and for what the group
-still holds, and at the end each bin shrinks to the shortest length that holds
+nowhere opens a bin of the length that costs least a word, by the work of
+attention, which grows with the length, and by how far the pieces still waiting
+can fill the bin. At the end each bin shrinks to the shortest length that holds
 its contents. Groups are packed apart, so the work spreads over any number of
 tasks; with thousands of pieces in a group, splitting costs next to no space.
 """
@@ -23,36 +24,44 @@ from eventide.llm.shared import saved, word_count
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 #: Pieces that are packed together, about; a task holds one group at a time.
 GROUP = 20_000
+#: Sequence length at which attention takes as much work as the rest of a model 4096 wide.
+ATTENTION = 24_576
 
 
 def pack_sizes(sizes: np.ndarray, lengths: tuple[int, ...], overhead: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin number and offset of each piece, and the length of each bin.
 
-    The cost of a bin is its length plus ``overhead`` for opening it.
+    The cost of a bin is its length, its attention and ``overhead`` for opening it.
     """
     lengths = tuple(sorted(lengths))
     order = np.argsort(-sizes, kind="stable")
-    waiting = int(sizes.sum())
+    falling = (-sizes[order]).tolist()
+    waiting = [*np.cumsum(sizes[order][::-1])[::-1].tolist(), 0]  # words from each place in the order on
+    free = 0  # in all open bins
     bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     used: list[int] = []
     room: list[tuple[int, int]] = []  # (space left, bin), sorted
     opened: list[int] = []
-    for i in order.tolist():
+    for at, i in enumerate(order.tolist()):
         size = int(sizes[i])
         k = bisect_left(room, (size, -1))
         if k < len(room):
             left, bin = room.pop(k)
+            free -= left
         else:
-            # cost per word that the bin will hold, if later pieces fill it as far as they reach
-            fits = [c for c in lengths if c >= size]
-            left = min(fits, key=lambda c: ((c + overhead) / min(c, waiting), c))
+            # cost per word that the bin will hold, if waiting pieces that fit beside this one fill the open bins first
+            costs = []
+            for c in lengths[bisect_left(lengths, size) :]:
+                later = waiting[max(at + 1, bisect_left(falling, size - c))] - free
+                costs.append(((c + c * c / ATTENTION + overhead) / (size + min(c - size, max(0, later))), c))
+            left = min(costs)[1]
             bin = len(used)
             used.append(0)
             opened.append(left)
         bins[i], offsets[i] = bin, used[bin]
         used[bin] += size
-        waiting -= size
         if left > size:
+            free += left - size
             insort(room, (left - size, bin))
     final = np.array([lengths[bisect_left(lengths, u)] for u in used], np.int64)
     return bins, offsets, final

@@ -149,6 +149,15 @@ def test_packing_covers_every_word(spark, docs):
     assert packing.pack(empty(spark)).count() == 0
 
 
+def test_short_bins_are_opened_where_they_cost_least():
+    sizes = np.random.default_rng(6).integers(1, 60, 3000)
+    _, _, lengths = packing.pack_sizes(sizes, (512, 1024, 8192), overhead=16)
+    assert np.mean(lengths == 512) > 0.9 and sizes.sum() > 0.99 * lengths.sum()
+    # opening a bin may cost more than attention saves
+    _, _, lengths = packing.pack_sizes(sizes, (512, 1024, 8192), overhead=5000)
+    assert lengths[lengths == 8192].sum() > 0.9 * lengths.sum()
+
+
 def test_secret_places(spark, scratch):
     # invented keys and passwords
     texts = [
