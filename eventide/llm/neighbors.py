@@ -6,9 +6,10 @@ ordering by ranges of the curve. A query meets the vectors next to it on every
 curve; these candidates are merged and reranked by the true distance.
 
 Where vectors fill their space evenly, as random directions do, close vectors
-often lie far apart on every curve. So the distance of the worst candidate then
-serves as a bound: the first curve's stretches are searched too, unless their
-centre and radius show that they hold nothing closer. Results are exact.
+often lie far apart on a curve, so there are many curves with a long reach. What
+they still miss is found by a check: the distance of the worst candidate serves
+as a bound, and the first curve's stretches are searched too, unless their centre
+and radius show that they hold nothing closer. Results are exact.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 from eventide.llm.shared import computed, saved
 
-CURVES, DIMENSIONS, BITS = 4, 6, 8
-#: Neighbours on either side of a query on each curve; vectors of a stretch; queries that search it together.
-REACH, STRETCH, TOGETHER = 64, 4000, 5000
+CURVES, DIMENSIONS, BITS = 12, 6, 8
+#: Neighbours on either side of a query on each curve; vectors of a curve that a task orders, about.
+REACH, ORDERED = 2000, 16_000
+#: Vectors of a stretch; queries that search it together.
+STRETCH, TOGETHER = 4000, 5000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -92,6 +95,31 @@ def best(found: DataFrame, k: int) -> DataFrame:
     return found.distinct().withColumn("rank", place).where(F.col("rank") <= k)
 
 
+def with_keys(rows: DataFrame) -> DataFrame:
+    """The rows with their vectors' ``keys`` on all curves."""
+    keys = lambda batch: {"keys": list(curve_keys(np.array(batch))) if batch else []}
+    return computed(rows.withColumn("copy", F.col("vector")), "copy", keys, keys="array<long>")
+
+
+def along_curves(rows: DataFrame, total: int, k: int) -> DataFrame:
+    """The k nearest of the vectors that lie next to each query on any curve."""
+
+    def along(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        for _, part in pd.concat(parts).groupby("curve") if parts else ():
+            part = part.sort_values(["key", "tie"], ignore_index=True)
+            ids, x = part["id"].to_numpy(), np.stack(part["vector"])
+            for i in np.flatnonzero(part["is_query"]):
+                # at the edge of what the task holds, the reach goes further to the other side
+                start = max(0, min(i - REACH, len(ids) - 2 * REACH - 1))
+                near = slice(start, start + 2 * REACH + 1)
+                yield closest(ids[i : i + 1], x[i : i + 1], ids[near], x[near], k)
+
+    curves = rows.select("id", "vector", "is_query", F.posexplode("keys").alias("curve", "key"), F.xxhash64("id").alias("tie"))
+    tasks = max(1, -(-total // ORDERED)) * CURVES
+    return best(curves.repartitionByRange(tasks, "curve", "key", "tie").mapInPandas(along, FOUND), k)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (Euclidean distance) of each query's k nearest.
 
@@ -102,24 +130,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id: str = "vec_id
     rows = vectors.select(vectors[id].cast("long").alias("id"), vectors[vector].cast("array<double>").alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     size = rows.agg(F.mode(F.size("vector"))).first()[0]
-    rows = rows.where(F.size("vector") == (size or 0)).withColumn("is_query", is_query).withColumn("copy", F.col("vector"))
-    keys = lambda batch: {"keys": list(curve_keys(np.array(batch))) if batch else []}
-    rows = saved(computed(rows, "copy", keys, keys="array<long>"), "neighbor-keys")
+    rows = rows.where(F.size("vector") == (size or 0)).withColumn("is_query", is_query)
+    rows = saved(with_keys(rows), "neighbor-keys")
     total = rows.count()
     stretches = max(1, -(-total // STRETCH))
 
-    def along(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if parts:
-            part = pd.concat(parts).sort_values(["curve", "key", "tie"], ignore_index=True)
-            ids, x = part["id"].to_numpy(), np.stack(part["vector"])
-            for i in np.flatnonzero(part["is_query"]):
-                near = slice(max(0, i - REACH), i + REACH + 1)
-                yield closest(ids[i : i + 1], x[i : i + 1], ids[near], x[near], k)
-
-    curves = rows.select("id", "vector", "is_query", F.posexplode("keys").alias("curve", "key"), F.xxhash64("id").alias("tie"))
-    windows = curves.repartitionByRange(stretches * CURVES, "curve", "key", "tie").mapInPandas(along, FOUND)
-    windows = saved(best(windows, k), "neighbor-windows")
+    windows = saved(along_curves(rows, total, k), "neighbor-windows")
 
     ordered = rows.select("id", "vector", F.element_at("keys", 1).alias("key"), F.xxhash64("id").alias("tie"))
     ordered = ordered.repartitionByRange(stretches, "key", "tie").withColumn("stretch", F.spark_partition_id())

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +206,14 @@ def test_nearest_vectors(spark):
     assert neighbors.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
 
+def test_curves_find_most_neighbours(spark):
+    x = np.random.default_rng(8).normal(0, 1, (8000, 64))
+    rows = spark.createDataFrame(pd.DataFrame({"id": range(len(x)), "vector": x.tolist()})).withColumn("is_query", F.col("id") % 200 == 0)
+    found = {(r.query_id, r.vec_id) for r in neighbors.along_curves(neighbors.with_keys(rows), len(x), 10).collect()}
+    true = {(q, int(j)) for q in range(0, len(x), 200) for j in np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_language_model_counts(spark, docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     monkeypatch.setattr(language_model, "PAIRS", 10)
