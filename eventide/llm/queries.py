@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact, language, language_model, mixing, near, neighbors, packing, secrets, toxicity, urls
+from eventide.llm import exact, language, language_model, mixing, near, neighbors, packing, passages, secrets, toxicity, urls
 from eventide.llm.shared import crc_remainder, read_table, saved
 from eventide.session import run_dir
 
@@ -104,3 +104,15 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     remainder = crc_remainder(F.col("doc_id"), 7)
     model, others, pairs = language_model.train(docs.where(remainder != 2))
     return language_model.score(docs, model, others, pairs).withColumn("held_out", remainder == 2)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier documents have."""
+    rows = passages.without_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    kept = F.length("kept").cast("long")
+    return rows.select(
+        F.col("id").alias("doc_id"), (kept + count(removed)).alias("n_bytes"), count(removed).alias("n_removed"),
+        count(F.size("spans")).alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
