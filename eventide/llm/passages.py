@@ -4,7 +4,7 @@ A string of ``length`` bytes that also starts in a document with a smaller id is
 a repeat; every byte that repeats cover can be removed. Texts are far too long to
 sort all their suffixes in one place, so the strings are dealt by content first:
 
-1. The mark of a string is the least hash of the short grams within it. Equal
+1. Equal texts are taken as one. The mark of a string is the least hash of the short grams within it. Equal
    strings have equal marks, and neighbouring strings mostly share theirs. Marks
    that only one document has can't belong to a repeat.
 2. Stretches of text whose strings share a repeated mark are shuffled by mark,
@@ -20,20 +20,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import saved
 
-LENGTH, GRAM = 50, 24
+LENGTH, GRAM = 50, 16
 #: Strings that start in one stretch; the strings to remove are bits of a long.
 STARTS = LENGTH - GRAM + 1
 #: Stretches of one mark that a suffix sort takes; strings of more crowded marks are compared one by one.
 CROWD = 10_000
 #: Bytes of stretches that are sorted together; three of their ranks fit in 63 bits.
 TOGETHER = 1_500_000
-#: Repeated marks that are sent to every task; more of them are joined by a shuffle.
-SENT = 4_000_000
 LAST_ID = 2**63 - 1
 
 
@@ -52,7 +50,7 @@ def marks(text: bytes) -> np.ndarray:
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
     x = eights(text)
-    mixed = (x[:-16] * np.uint64(0x9E3779B97F4A7C15)) ^ ((x[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F) + (x[16:] >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9))
+    mixed = (x[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ ((x[8:] ^ (x[8:] >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
     least, reach = (mixed[: len(text) - GRAM + 1] >> np.uint64(16)).astype(np.int64), 1
     while reach < STARTS:
@@ -142,7 +140,13 @@ def sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     size = start = 0  # start: where the last mark's rows begin
 
     def done(rows: list[tuple]) -> pa.RecordBatch:
-        found = repeats([r[1] for r in rows], np.array([r[2] for r in rows], np.int64))
+        marks = np.array([r[0] for r in rows])
+        same = marks[1:] == marks[:-1]
+        # a stretch that is alone with its mark has nothing to be compared with
+        shared = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        found = np.zeros(len(rows), np.int64)
+        if len(shared):
+            found[shared] = repeats([rows[i][1] for i in shared], np.array([rows[i][2] for i in shared], np.int64))
         return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.int64()), pa.array(found)], ["stretch", "first", "bits"])
 
     for batch in batches:
@@ -172,8 +176,8 @@ def per_text(function: Callable[..., tuple[np.ndarray | list, ...]], **types: pa
     return run
 
 
-def stretches_of(id: int, text: bytes, wanted: list[int]) -> tuple:
-    """``id``, place, mark and bytes of each stretch whose strings share one of the wanted marks."""
+def stretches_of(key: int, first: int, text: bytes, wanted: list[int]) -> tuple:
+    """``key``, ``first``, place, mark and bytes of each stretch whose strings share one of the wanted marks."""
     own = marks(text)
     begins = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
     sizes = np.diff(np.append(begins, len(own)))
@@ -184,7 +188,7 @@ def stretches_of(id: int, text: bytes, wanted: list[int]) -> tuple:
     ends = np.minimum(at + STARTS, np.repeat(begins + sizes, pieces))
     held = np.isin(own[at], np.array(wanted, np.int64))
     at, ends = at[held], ends[held]
-    return np.full(len(at), id), at, own[at], [text[a : e + LENGTH - 1] for a, e in zip(at.tolist(), ends.tolist())]
+    return np.full(len(at), key), np.full(len(at), first), at, own[at], [text[a : e + LENGTH - 1] for a, e in zip(at.tolist(), ends.tolist())]
 
 
 def crowded_repeats(stretches: DataFrame) -> DataFrame:
@@ -197,36 +201,38 @@ def crowded_repeats(stretches: DataFrame) -> DataFrame:
     return singles.join(least, "string").groupBy("stretch", "first").agg(F.sum(bit).alias("bits"))
 
 
-def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and ``spans`` (start and end in UTF-8 bytes, in order, apart) of the repeats in each document that has any.
+def digest(text: Column) -> Column:
+    """Half of the text's SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
-    Null counts as an empty text and a null id as the largest. Rows that repeat an
-    id don't count as each other's repeats, and their spans are listed together.
-    Other columns are ignored.
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """``key`` and ``spans`` (start and end in bytes, in order, apart) of the repeats in each of the distinct texts that has any.
+
+    ``texts`` has a ``key`` for each text, the ``first`` id of its documents, and the ``text`` in bytes.
     """
-    texts = docs.select(F.coalesce(docs[id].cast("long"), F.lit(LAST_ID)).alias("id"), docs[text].cast("binary").alias("text")).where(F.length("text") >= LENGTH)
-    marked = texts.mapInArrow(per_text(lambda id, text: (u := np.unique(marks(text)), np.full(len(u), id)), mark=pa.int64(), id=pa.int64()), "mark long, id long")
+    marked = texts.select("text", "key").mapInArrow(per_text(lambda text, key: (u := np.unique(marks(text)), np.full(len(u), key)), mark=pa.int64(), key=pa.int64()), "mark long, key long")
     shared = saved(marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "passage-marks")
-    few = shared.count() <= SENT
-    wanted = marked.join(F.broadcast(shared) if few else shared, "mark").groupBy("id").agg(F.collect_set("mark").alias("wanted"))
-    cut = texts.join(wanted, "id").mapInArrow(per_text(stretches_of, id=pa.int64(), at=pa.int32(), mark=pa.int64(), stretch=pa.binary()), "id long, at int, mark long, stretch binary")
+    wanted = marked.join(shared, "mark").groupBy("key").agg(F.collect_list("mark").alias("wanted"))
+    types = {"key": pa.int64(), "first": pa.int64(), "at": pa.int32(), "mark": pa.int64(), "stretch": pa.binary()}
+    cut = texts.join(wanted, "key").select("key", "first", "text", "wanted").mapInArrow(per_text(stretches_of, **types), "key long, first long, at int, mark long, stretch binary")
     cut = saved(cut, "passage-stretches")
 
-    distinct = saved(cut.groupBy("mark", "stretch").agg(F.min("id").alias("first")), "passage-texts")
+    distinct = saved(cut.groupBy("mark", "stretch").agg(F.min("first").alias("first")), "passage-texts")
     crowded = distinct.groupBy("mark").count().where(F.col("count") > CROWD).select("mark")
     sortable = distinct.join(crowded, "mark", "left_anti").select("mark", "stretch", "first")
     found = sortable.repartition("mark").sortWithinPartitions("mark").mapInArrow(sorted_repeats, "stretch binary, first long, bits long")
     found = found.unionByName(crowded_repeats(distinct.join(crowded, "mark", "left_semi")))
 
-    # a stretch's first document keeps what no earlier one has; the others lose all of it
-    every = F.expr(f"shiftleft(1L, length(stretch) - {LENGTH - 1}) - 1")
-    bits = F.when(F.col("id") > F.col("first"), F.col("every")).otherwise(F.col("bits"))
     # two independent hashes stand for the stretch, so that its bytes aren't shuffled again
-    keys = [F.xxhash64("stretch").alias("key"), F.crc32("stretch").alias("check")]
-    lost = cut.select("id", "at", every.alias("every"), *keys).join(found.select("first", "bits", *keys), ["key", "check"])
-    lost = lost.select("id", "at", bits.alias("bits")).where("bits != 0")
-    lost = lost.groupBy("id").agg(F.collect_list("at").alias("at"), F.collect_list("bits").alias("bits"))
-    return saved(lost.mapInArrow(merged_spans, "id long, spans array<struct<start: int, end: int>>"), "passage-spans")
+    hashes = [F.xxhash64("stretch").alias("hash"), F.crc32("stretch").alias("check")]
+    every = F.expr(f"shiftleft(1L, length(stretch) - {LENGTH - 1}) - 1")
+    found = found.select(F.col("first").alias("least"), "bits", every.alias("every"), *hashes)
+    # the first text with a stretch keeps what no earlier one has; the others lose all of it
+    bits = F.when(F.col("first") > F.col("least"), F.col("every")).otherwise(F.col("bits"))
+    lost = cut.select("key", "first", "at", *hashes).join(found, ["hash", "check"]).select("key", "at", bits.alias("bits")).where("bits != 0")
+    lost = lost.groupBy("key").agg(F.collect_list("at").alias("at"), F.collect_list("bits").alias("bits"))
+    return saved(lost.mapInArrow(merged_spans, "key long, spans array<struct<start: int, end: int>>"), "passage-spans")
 
 
 def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,17 +246,26 @@ def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gaps = np.flatnonzero(np.diff(starts) > LENGTH)
             begins, ends = starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)] + LENGTH
             spans.append([{"start": s, "end": e} for s, e in zip(begins.tolist(), ends.tolist())])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, span)], ["id", "spans"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, span)], ["key", "spans"])
 
 
 def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id``, ``spans`` and ``kept`` of every row: its repeats (null if it has none), and the bytes that are left.
+    """``id``, ``spans`` and ``kept`` of every row: the repeats in its text (null if it has none), and the bytes that are left.
 
-    A repeat may begin or end within a character, so ``kept`` is binary.
+    Null counts as an empty text and a null id as the largest. Rows that repeat an
+    id don't count as each other's repeats. Other columns are ignored. A repeat may
+    begin or end within a character, so ``kept`` is binary.
     """
-    spans = repeated_spans(docs, id, text).withColumnRenamed("id", "key")
+    order = F.coalesce(F.col("id").cast("long"), F.lit(LAST_ID))
     rows = docs.select(docs[id].alias("id"), F.coalesce(docs[text], F.lit("")).cast("binary").alias("text"))
-    rows = rows.join(spans, F.coalesce(F.col("id").cast("long"), F.lit(LAST_ID)) == F.col("key"), "left").select("id", "text", "spans")
+    rows = rows.withColumn("order", order).withColumn("digest", digest(F.col("text")))
+    firsts = rows.where(F.length("text") >= LENGTH).groupBy("digest").agg(F.min("order").alias("first"))
+    firsts = saved(firsts.withColumn("key", F.monotonically_increasing_id()), "passage-firsts")
+    texts = rows.join(firsts, "digest").where("order = first").select("key", "first", "text")
+    spans = repeated_spans(texts)
+    rows = rows.join(firsts.join(spans, "key", "left"), "digest", "left")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
+    rows = rows.select("id", "text", F.when(F.col("order") > F.col("first"), whole).otherwise(F.col("spans")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,14 +56,9 @@ def found(spark, rows):
 
 def test_removes_what_brute_force_removes(spark):
     rows = made_up()
-    expected = brute(rows)
-    counts = Counter(e[0] for e in expected)
-    # rows that repeat an id list their spans together
-    once = lambda rows: [r for r in rows if counts[r[0]] == 1]
     actual = found(spark, rows)
-    assert len(actual) == len(rows)
-    assert once(actual) == once(expected)
-    assert sum(bool(r[1]) for r in once(actual)) > 50
+    assert actual == brute(rows)
+    assert sum(bool(r[1]) for r in actual) > 50
 
 
 def test_crowded_marks_give_the_same(spark, monkeypatch):
@@ -73,7 +67,6 @@ def test_crowded_marks_give_the_same(spark, monkeypatch):
     whole = found(spark, rows)
     assert whole == brute(rows)
     monkeypatch.setattr(passages, "CROWD", 2)
-    monkeypatch.setattr(passages, "SENT", 0)
     assert found(spark, rows) == whole
 
 
