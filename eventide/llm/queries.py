@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact, language, language_model, mixing, near, neighbors, packing, passages, secrets, toxicity, urls
+from eventide.llm import collocations, exact, language, language_model, mixing, near, neighbors, packing, passages, search, secrets, toxicity, urls
 from eventide.llm.shared import crc_remainder, read_table, saved
 from eventide.session import run_dir
 
@@ -116,3 +116,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), (kept + count(removed)).alias("n_bytes"), count(removed).alias("n_removed"),
         count(F.size("spans")).alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two or three words that belong together, the 2000 strongest of each language."""
+    found = collocations.collocations(read_table(spark, folder, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
