@@ -1,14 +1,18 @@
-"""Language-model scores with n-gram counts in a log-frequency Bloom filter.
+"""Language-model scores with word pair counts in a log-frequency Bloom filter.
 
-Counts are rounded to powers of a base. An n-gram of level q is put into the
-filter q times, once for each level up to its own; probing level after level
-until one is missing gives the count back. The filter holds the most frequent
-words and pairs, so its size is bounded by two parameters, whatever the corpus.
-The counts of all other words and pairs stay in tables, which the texts' rare
-words and pairs are joined to.
+Counts are rounded down to a growing scale. A pair on step q of it is put into
+the filter q times, once for each step up to its own; probing step after step
+until one is missing gives the count back.
 
-The model is a discounted word distribution, mixed with what follows the word
-before if that is known. Unknown words share what the discount leaves.
+The filter holds every pair of the training texts, so it grows with them. It is
+made of many small blocks, each built by one task from its own pairs, and is
+sent to the workers in parts of a fixed size: the texts, as numbers of words by
+then, are read once for each part.
+
+The model tells the most frequent words apart; all others are one class when
+they stand in a pair, and share its probability by their own counts. Unknown
+words get what a discount on the counts of that class leaves, divided by an
+estimate of how many words the training texts don't show.
 """
 
 from __future__ import annotations
@@ -16,24 +20,31 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import computed, saved
 
-#: Words and pairs whose counts are sent to every task.
-FREQUENT, PAIRS = 200_000, 1_000_000
-#: Texts whose pairs are looked up in the filter together.
-TOGETHER = 5000
-BASE, PROBES, BITS_PER_ENTRY = 1.2, 5, 8
-DISCOUNT, PAIR_WEIGHT = 0.5, 0.3
-#: The end of a text is a token; no word is empty.
+#: Words that are told apart in pairs.
+FREQUENT = 200_000
+#: Bytes of the filter that are sent to every task at a time.
+PART = 64_000_000
+#: Training tokens for each block of the filter; it has fewer pairs.
+BLOCK = 8192
+BITS, PROBES = 20, 14
+#: How many sightings of a word the single words count as, when the next word is predicted.
+PRIOR = 1000.0
+DISCOUNT = 0.5
+#: The end of a text is a token, and also stands before the first one; no word is empty.
 END = b""
+#: What counts are rounded down to: exact up to 5, then steps of a fifth.
+SCALE = [1]
+while SCALE[-1] < 2**62:
+    SCALE.append(max(SCALE[-1] + 1, SCALE[-1] * 6 // 5))
+SCALE = np.array(SCALE)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -41,139 +52,115 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-class Places(dict):
-    """Numbers of words: the place of a frequent one, a negative hash for any other."""
-
-    def __missing__(self, word: bytes) -> int:
-        return -1 - int(md5(word, usedforsecurity=False).hexdigest()[:15], 16)
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+def probes(pairs: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    """Hashes of (pair, step)."""
+    x = (pairs.astype(np.uint64) + np.uint64(step * 0xD1B54A32D192ED03 % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
+    for _ in range(PROBES):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        yield x ^ (x >> np.uint64(29))
+
+
+def filter_block(pairs: np.ndarray, counts: np.ndarray) -> bytes:
+    """The block of a filter that holds these pairs."""
+    steps = np.searchsorted(SCALE, counts, "right")
+    size = -(-int(steps.sum()) * BITS // 8)
+    bits = np.zeros(size * 8, bool)
+    for step in range(1, int(steps.max(initial=0)) + 1):
+        for place in probes(pairs[steps >= step], step):
+            bits[place % np.uint64(size * 8)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+class FilterPart:
+    """Every ``parts``-th block of a filter, from one on."""
+
+    def __init__(self, blocks: int, parts: int, part: int, table: pa.Table):
+        self.blocks, self.parts, self.part = blocks, parts, part
+        sizes = np.zeros(-(-blocks // parts) + 1, np.int64)
+        order = np.argsort(table["block"].to_numpy())
+        held = [table["bits"][int(i)].as_py() for i in order]
+        sizes[table["block"].to_numpy()[order] // parts + 1] = [len(b) for b in held]
+        self.starts, self.bits = np.cumsum(sizes), np.frombuffer(b"".join(held), np.uint8)
+
+    def counts(self, pairs: np.ndarray) -> np.ndarray:
+        """Rounded count of each pair; 0 if it isn't in this part."""
+        block = pairs % self.blocks
+        alive = np.flatnonzero(block % self.parts == self.part)
+        at = block[alive] // self.parts
+        start, size = self.starts[at] * 8, (self.starts[at + 1] - self.starts[at]) * 8
+        alive, start, size = alive[size > 0], start[size > 0], size[size > 0].astype(np.uint64)
+        steps, step = np.zeros(len(pairs), np.int64), 1
+        while len(alive):
+            left = np.arange(len(alive))
+            for place in probes(pairs[alive], step):
+                place = start[left] + (place[left] % size[left]).astype(np.int64)
+                left = left[(self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0]
+            alive, start, size = alive[left], start[left], size[left]
+            steps[alive] = step
+            step += 1
+        return np.where(steps > 0, SCALE[steps - 1], 0)
 
 
-def hashed(word: Column) -> Column:
-    """The number that ``Places`` gives to a word that isn't frequent."""
-    return -1 - F.conv(F.substring(F.md5(word), 1, 15), 16, 10).cast("long")
+@dataclass
+class Vocabulary:
+    """The frequent words with their counts, and the sizes of the training texts.
 
+    Place 0 stands for all other words, and counts one more than they do.
+    """
 
-def pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Numbers of pairs, apart from those of single words; negative if a word isn't frequent."""
-    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
-    return np.where((first >= 0) & (second >= 0), (first + 1) * 2**32 + second, (mixed | np.uint64(2**63)).view(np.int64))
+    words: list[bytes]
+    counts: np.ndarray
+    total: int
+    distinct: int
+    unseen: float  # estimated number of words that the training texts don't show
 
+    @property
+    def single(self) -> np.ndarray:
+        """Probability of each place without regard to the word before."""
+        return self.counts / (self.total + 1)
 
-class CountFilter:
-    """A Bloom filter of (n-gram, level); n-grams are given as numbers."""
+    @property
+    def before(self) -> np.ndarray:
+        """What the counts of pairs with each first word are divided by.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        levels = 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(BASE) + 1e-9).astype(np.int64)
-        self.size = np.uint64(max(64, int(levels.sum()) * BITS_PER_ENTRY))
-        self.bits = np.zeros(int(self.size) // 8 + 1, np.uint8)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in self.places(grams[levels >= level], level):
-                np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+        The filter takes a few pairs for seen that weren't; their expected number is added.
+        """
+        return self.counts + PRIOR + len(self.counts) * 2.0**-PROBES
 
-    def places(self, grams: np.ndarray, level: int):
-        x = (grams.astype(np.uint64) + np.uint64(level * 0xD1B54A32D192ED03 % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
-        for _ in range(PROBES):
-            x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            yield (x ^ (x >> np.uint64(29))) % self.size
+    def places(self) -> dict[bytes, int]:
+        return {w: i for i, w in enumerate(self.words, 1)}
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the range of counts that each n-gram's highest level stands for; 0 if it is missing."""
-        levels, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
-        while len(alive):
-            held = np.ones(len(alive), bool)
-            for place in self.places(grams[alive], level):
-                held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) > 0
-            alive = alive[held]
-            levels[alive] = level
-            level += 1
-        low = np.ceil(BASE ** (levels - 1.0) - 1e-6)
-        high = np.maximum(low, np.ceil(BASE**levels - 1e-6) - 1)
-        return np.where(levels > 0, (low + high) / 2, 0.0)
+    def chance(self, n: Column) -> Column:
+        """log10 probability of a word that isn't frequent, among all of them, by its count."""
+        others = self.distinct - len(self.words)
+        return F.log10(F.when(n > 0, n - DISCOUNT).otherwise((1 + DISCOUNT * others) / self.unseen) / float(self.counts[0]))
 
 
 @dataclass
 class LanguageModel:
-    """``frequent`` words by count, the filter, and the sizes of the training text."""
-
-    frequent: list[bytes]
-    exact: np.ndarray
-    filter: CountFilter
-    least_pair: float  # what the filter gives for the rarest pair in it
-    total: int
-    distinct: int
+    """``others`` has the words that aren't frequent (``word``, ``n``), ``pairs`` the blocks of the filter (``block``, ``bits``)."""
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "tables"}
-
-    def prepare(self) -> tuple[Places, np.ndarray, np.ndarray]:
-        """Places of the frequent words, and what the filter says of their counts, read once in each worker."""
-        if "tables" not in self.__dict__:
-            counts = np.maximum(self.filter.counts(np.arange(len(self.frequent))), 1)
-            self.tables = Places({w: i for i, w in enumerate(self.frequent)}), counts, (counts - DISCOUNT) / max(1, self.total)
-        return self.tables
-
-    def gains(self, pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """``gain`` of pairs of frequent words."""
-        _, counts, single = self.prepare()
-        return gain(times, counts[(pairs >> 32) - 1], single[pairs & (2**32 - 1)])
-
-    def measure(self, texts: list[str | None]) -> dict[str, list]:
-        """Sums over each text's frequent words and pairs, and its other ones, whose counts are looked up elsewhere."""
-        places, _, single = self.prepare()
-        exact, single = np.log10(self.exact + 1.0), np.log10(single)
-        out: dict[str, list] = {"n_tokens": [], "n_frequent": [], "base": [], "model": [], "others": [], "pairs": []}
-        for start in range(0, len(texts), TOGETHER):
-            numbers = []
-            for text in texts[start : start + TOGETHER]:
-                words = tokens(text)
-                at = places.of(words)
-                known = at[at >= 0]
-                numbers.append(pair_numbers(at[:-1], at[1:]))
-                out["n_tokens"].append(len(words))
-                out["n_frequent"].append(len(known))
-                out["base"].append(float(exact[known].sum()))
-                out["model"].append(float(single[known].sum()))
-                out["others"].append([words[i].decode("utf-8", "replace") for i in np.flatnonzero(at < 0)])
-            distinct, back = np.unique(np.concatenate(numbers), return_inverse=True)
-            times = np.zeros(len(distinct))
-            times[distinct >= 0] = self.filter.counts(distinct[distinct >= 0])
-            held = times >= self.least_pair
-            gains = np.zeros(len(distinct))
-            gains[held] = self.gains(distinct[held], times[held])
-            ends = np.cumsum([len(n) for n in numbers])
-            for i, (own, end) in enumerate(zip(numbers, ends), start):
-                places_of = back[end - len(own) : end]
-                out["model"][i] += float(gains[places_of].sum())
-                out["pairs"].append(own[~held[places_of]])
-        return out
-
-
-def gain(times: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """What a pair seen so many times adds to the log10 probability of its second word, against a pair never seen."""
-    return np.log10(1 + PAIR_WEIGHT / (1 - PAIR_WEIGHT) * times / (before * single))
+    vocabulary: Vocabulary
+    others: DataFrame
+    pairs: DataFrame
+    blocks: int
 
 
 def frequent_from(counts: DataFrame, limit: int) -> int:
-    """The count from which on words or pairs are frequent: the least with which at most ``limit`` are, to within 1 %."""
+    """The count from which on words are frequent: the least with which at most ``limit`` are, to within 1 %."""
     level = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1.01)))
-    steps = counts.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("grams")).collect()
+    steps = counts.groupBy(level.alias("level")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("words")).collect()
     held, cut = 0, max((s.most for s in steps), default=0) + 1
     for step in sorted(steps, key=lambda s: -s.level):
-        held += step.grams
+        held += step.words
         if held > limit:
             break
         cut = step.least
     return cut
 
 
-def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame, DataFrame]:
-    """The model of all texts, and what it doesn't hold itself: counts of words (``word``, ``n``) and of pairs.
-
-    Pairs have ``pair``, ``n``, and if a word isn't frequent, the numbers of both (``first``, ``second``).
-    """
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n`` of all tokens."""
 
     def counted(texts: list[str | None]) -> dict[str, list]:
         counts = Counter()
@@ -183,94 +170,113 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame
         rest = [[]] * (len(texts) - 1)
         return {"words": [[w.decode("utf-8", "replace") for w in counts], *rest][: len(texts)], "times": [list(counts.values()), *rest][: len(texts)]}
 
-    texts = docs.select(docs[text].alias("text"))
     counts = computed(texts, "text", counted, words="array<string>", times="array<long>")
-    counts = counts.select(F.explode(F.arrays_zip("words", "times")).alias("x")).groupBy(F.col("x.words").alias("word")).agg(F.sum("x.times").alias("n"))
-    counts = saved(counts, "lm-counts")
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    least = frequent_from(counts, FREQUENT)
-    top = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
-    frequent, exact = [w.encode() for w in top["word"]], top["n"].to_numpy(np.int64)
-    places = docs.sparkSession.sparkContext.broadcast(frequent)
+    return counts.select(F.explode(F.arrays_zip("words", "times")).alias("x")).groupBy(F.col("x.words").alias("word")).agg(F.sum("x.times").alias("n"))
 
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Places({w: i for i, w in enumerate(places.value)})
-        for batch in batches:
-            firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for text in batch.column(0).to_pylist():
-                at = numbers.of(tokens(text))
-                firsts.append(at[:-1])
-                seconds.append(at[1:])
-            first, second = np.concatenate(firsts), np.concatenate(seconds)
-            pairs, at, times = np.unique(pair_numbers(first, second), return_index=True, return_counts=True)
-            rare = pairs < 0
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, times, first[at] * rare, second[at] * rare)], ["pair", "n", "first", "second"])
-
-    pairs = texts.mapInArrow(paired, "pair long, n long, first long, second long")
-    pairs = saved(pairs.groupBy("pair").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second")), "lm-pairs")
-    plain = pairs.where("pair >= 0")
-    least_pair = frequent_from(plain, PAIRS)
-    # as Arrow columns, since a million row objects would fill the driver's memory
-    top_pairs, times = (c.to_numpy() for c in plain.where(F.col("n") >= least_pair).select("pair", "n").toArrow().columns)
-    held = CountFilter(np.concatenate([np.arange(len(frequent)), top_pairs]), np.concatenate([exact, times]))
-    model = LanguageModel(frequent, exact, held, float(held.counts(top_pairs).min(initial=np.inf)), int(total or 0), int(distinct))
-    return model, counts.where(F.col("n") < least), pairs.where((F.col("pair") < 0) | (F.col("n") < least_pair))
-
-
-def pair_gains(found: DataFrame, pairs: DataFrame, model: Broadcast, others: DataFrame) -> DataFrame:
-    """``row`` and ``gain`` of the found pairs (``row``, ``pair``) that were seen in training."""
-    known = others.groupBy(hashed(F.col("word")).alias("key")).agg(F.max("n").alias("key_n"))
-    # each of these pairs is joined by a word that isn't frequent, so no key has many rows
-    rare = pairs.where("pair < 0").withColumn("key", F.when(F.col("first") < 0, F.col("first")).otherwise(F.col("second"))).join(known, "key").drop("key")
-    both = (F.col("first") < 0) & (F.col("second") < 0)
-    one = rare.where(~both).withColumn("second_n", F.col("key_n"))
-    two = rare.where(both).join(known.select(F.col("key").alias("second"), F.col("key_n").alias("second_n")), "second")
-    counted = one.unionByName(two).select("pair", "n", "first", "second", F.col("key_n").alias("first_n"), "second_n")
-
-    def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, counts, single = model.value.prepare()
-        # one more place, for words that aren't frequent
-        counts, single = np.append(counts, 0), np.append(single, 0)
-        for batch in batches:
-            pair, n, first, second, first_n, second_n = (batch.column(i).to_numpy() for i in range(6))
-            before = np.where(first < 0, first_n, counts[np.maximum(first, -1)])
-            own = np.where(second < 0, (second_n - DISCOUNT) / max(1, model.value.total), single[np.maximum(second, -1)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(gain(n, before, own))], ["pair", "n", "gain"])
 
-    def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, n, gains = (batch.column(i).to_numpy() for i in (1, 2, 3))
-            gains = gains.copy()
-            gains[pair >= 0] = model.value.gains(pair[pair >= 0], n[pair >= 0])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gains)], ["row", "gain"])
+def numbered(places: dict[bytes, int], text: str | None) -> np.ndarray:
+    """Places of a text's tokens, with the end before them too."""
+    return np.fromiter((places.get(w, 0) for w in [END, *tokens(text)]), np.int64)
 
-    # gains of frequent words' pairs follow from their counts, which take less room on the way
-    table = pairs.where("pair >= 0").select("pair", "n", F.lit(0.0).alias("gain")).union(counted.mapInArrow(mixed, "pair long, n long, gain double"))
-    return found.join(table, "pair").select("row", "pair", "n", "gain").mapInArrow(plain, "row long, gain double")
 
+def train(docs: DataFrame, text: str = "text") -> LanguageModel:
+    """A model of all texts; null counts as an empty one."""
+    texts = docs.select(docs[text].alias("text"))
+    counts = saved(count_words(texts), "lm-counts")
+    total, distinct, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    # words seen once stay with the others, since they tell most about unknown ones
+    least = max(2, frequent_from(counts.where("n > 1"), FREQUENT))
+    top = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
+    frequent = top["n"].to_numpy(np.int64)
+    total = int(total or 0)
+    # Chao's estimate, and as many again as are known, so that no unknown word is likelier than a known one
+    unseen = distinct + 3 + once * once / (2 * max(1, twice))
+    vocabulary = Vocabulary([w.encode() for w in top["word"]], np.append(total - frequent.sum() + 1, frequent), total, distinct, unseen)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
 
-def score(docs: DataFrame, model: LanguageModel, others: DataFrame, pairs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {w: i for i, w in enumerate(sent.value, 1)}
+        for batch in batches:
+            numbers = [numbered(places, t) for t in batch.column(0).to_pylist()]
+            if numbers:
+                pairs, times = np.unique(np.concatenate([(n[:-1] << 32) | n[1:] for n in numbers]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
+
+    def built(table: pa.Table) -> pa.Table:
+        bits = filter_block(table["pair"].to_numpy(), table["n"].to_numpy())
+        return pa.table({"block": table["block"][:1], "bits": pa.array([bits], pa.binary())})
+
+    blocks = total // BLOCK * 2 + 1
+    pairs = texts.mapInArrow(paired, "pair long, n long").withColumn("block", F.col("pair") % blocks)
+    # dealt by block, so that counting and building need one shuffle
+    pairs = pairs.repartition("block").groupBy("block", "pair").agg(F.sum("n").alias("n"))
+    pairs = saved(pairs.groupBy("block").applyInArrow(built, "block long, bits binary"), "lm-pairs")
+    return LanguageModel(vocabulary, counts.where(F.col("n") < least), pairs, blocks)
+
+
+def pair_gains(numbers: DataFrame, model: LanguageModel) -> DataFrame:
+    """``row`` and ``gain``: what the pairs that the filter knows add to the log10 probability of each text."""
+    spark = numbers.sparkSession
+    parts = max(1, -(-(model.pairs.agg(F.sum(F.length("bits"))).first()[0] or 0) // PART))
+    single = spark.sparkContext.broadcast(model.vocabulary.single)
+    gains = None
+    for part in range(parts):
+        blocks = model.pairs.where(F.col("block") % parts == part).toArrow()
+        sent = spark.sparkContext.broadcast(FilterPart(model.blocks, parts, part, blocks))
+
+        def gained(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = [np.frombuffer(b, np.int32).astype(np.int64) for b in batch.column(1).to_pylist()]
+                if not texts:
+                    continue
+                pairs, back = np.unique(np.concatenate([(t[:-1] << 32) | t[1:] for t in texts]), return_inverse=True)
+                gain = np.log10(1 + sent.value.counts(pairs) / (PRIOR * single.value[pairs & (2**32 - 1)]))
+                starts = np.cumsum([0, *(len(t) - 1 for t in texts)])[:-1]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(gain[back], starts))], ["row", "gain"])
+
+        found = saved(numbers.mapInArrow(gained, "row long, gain double"), "lm-gains")
+        sent.destroy()
+        gains = found if gains is None else gains.unionByName(found)
+    return gains.groupBy("row").agg(F.sum("gain").alias("gain"))
+
+
+def score(docs: DataFrame, model: LanguageModel, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every whole text.
 
     ``base_score`` is the log10 probability by add-one counts of single words,
     ``score`` that of the model. Null counts as an empty text, which is one end
     token. Repeated rows are scored each for itself; other columns are ignored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(docs[id].alias("id"), docs[text].alias("text"), F.monotonically_increasing_id().alias("row"))
-    measured = computed(rows, "text", lambda texts: sent.value.measure(texts), n_tokens="long", n_frequent="long", base="double", model="double", others="array<string>", pairs="array<long>")
-    measured = saved(measured, "lm-texts")
-    words = measured.select("row", F.explode("others").alias("word")).join(others, "word", "left")
-    n, total = F.coalesce("n", F.lit(0)), max(1, model.total)
-    chance = F.when(n > 0, n - DISCOUNT).otherwise(max(DISCOUNT, DISCOUNT * model.distinct)) / total
-    rest = words.groupBy("row").agg(F.count("n").alias("rest_known"), F.sum(F.log10(n + 1.0)).alias("rest_base"), F.sum(F.log10(chance)).alias("rest_model"))
-    gains = pair_gains(measured.select("row", F.explode("pairs").alias("pair")), pairs, sent, others).groupBy("row").agg(F.sum("gain").alias("gains"))
+    vocabulary = model.vocabulary
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kind = docs.select(docs[id].alias("id")).schema[0].dataType.simpleString()
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = sent.value.places()
+        exact, single, before = np.log10(sent.value.counts + 1.0), np.log10(PRIOR * sent.value.single), np.log10(sent.value.before)
+        exact[0] = 0
+        for batch in batches:
+            columns = [[], [], [], [], [], []]
+            for text in batch.column(2).to_pylist():
+                words, numbers = tokens(text), numbered(places, text)
+                rare = np.flatnonzero(numbers[1:] == 0)
+                row = (len(words), len(words) - len(rare), exact[numbers[1:]].sum(), single[numbers[1:]].sum() - before[numbers[:-1]].sum(),
+                       [words[i].decode("utf-8", "replace") for i in rare], numbers.astype(np.int32).tobytes())
+                for column, value in zip(columns, row):
+                    column.append(value)
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()), pa.binary()]
+            arrays = [batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(columns, types))]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "row", "n_tokens", "n_frequent", "base", "model", "others", "numbers"])
+
+    rows = docs.select(docs[id].alias("id"), F.monotonically_increasing_id().alias("row"), docs[text].alias("text"))
+    rows = saved(rows.mapInArrow(measured, f"id {kind}, row long, n_tokens long, n_frequent long, base double, model double, others array<string>, numbers binary"), "lm-texts")
+    n = F.coalesce("n", F.lit(0))
+    words = rows.select("row", F.explode("others").alias("word")).join(model.others, "word", "left")
+    rest = words.groupBy("row").agg(F.count("n").alias("rest_known"), F.sum(F.log10(n + 1.0)).alias("rest_base"), F.sum(vocabulary.chance(n)).alias("rest_model"))
+    gains = pair_gains(rows.select("row", "numbers"), model)
     zero = lambda name: F.coalesce(name, F.lit(0))
-    known = F.col("n_frequent") + zero("rest_known")
-    # each known word but the end, which is last, has one after it
-    mixed = F.greatest(known - 1, F.lit(0)) * float(np.log10(1 - PAIR_WEIGHT))
-    return measured.join(rest, "row", "left").join(gains, "row", "left").select(
-        F.col("id").alias(id), "n_tokens", known.alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rest_base") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
-        (F.col("model") + zero("rest_model") + mixed + zero("gains")).alias("score"),
+    return rows.join(rest, "row", "left").join(gains, "row", "left").select(
+        F.col("id").alias(id), "n_tokens", (F.col("n_frequent") + zero("rest_known")).alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
+        (F.col("base") + zero("rest_base") - F.col("n_tokens") * float(np.log10(vocabulary.total + vocabulary.distinct + 1))).alias("base_score"),
+        (F.col("model") + zero("rest_model") + zero("gain")).alias("score"),
     )

@@ -102,8 +102,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, by a model that a seventh of the documents is held out from."""
     docs = read_table(spark, folder, "documents")
     remainder = crc_remainder(F.col("doc_id"), 7)
-    model, others, pairs = language_model.train(docs.where(remainder != 2))
-    return language_model.score(docs, model, others, pairs).withColumn("held_out", remainder == 2)
+    model = language_model.train(docs.where(remainder != 2))
+    return language_model.score(docs, model).withColumn("held_out", remainder == 2)
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,32 +215,63 @@ def test_curves_find_most_neighbours(spark):
     assert len(found & true) >= 0.9 * len(true)
 
 
-def test_language_model_counts(spark, docs, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", 50)
-    monkeypatch.setattr(language_model, "PAIRS", 10)
-    model, others, pairs = language_model.train(docs.where("doc_id % 2 = 0"))
+@pytest.mark.parametrize("part", [5000, 10**7])
+def test_language_model_scores(spark, docs, monkeypatch, part):
+    monkeypatch.setattr(language_model, "FREQUENT", 150)
+    monkeypatch.setattr(language_model, "PART", part)
+    monkeypatch.setattr(language_model, "BLOCK", 500)
+    model = language_model.train(docs.where("doc_id % 2 = 0"))
     counts = Counter(w for r in made_up() if r[0] % 2 == 0 for w in language_model.tokens(r[1]))
-    texts = {r[0]: language_model.tokens(r[1]) for r in made_up()}
+    frequent = set(model.vocabulary.words)
+    assert 0 < len(frequent) <= 150 and min(counts[w] for w in frequent) > 1
+    class_of = lambda w: w if w in frequent else None
     total = sum(counts.values())
-    followed = Counter(p for r in made_up() if r[0] % 2 == 0 for p in pairwise(language_model.tokens(r[1])))
+    others = [w for w in counts if w not in frequent]
+    followed = Counter(tuple(map(class_of, p)) for r in made_up() if r[0] % 2 == 0 for p in pairwise([b"", *language_model.tokens(r[1])]))
+    rounded = lambda n: max((int(x) for x in language_model.SCALE if x <= n), default=0)
+    once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+    unseen = len(counts) + 3 + once**2 / (2 * max(1, twice))
+    size = lambda c: counts[c] if c is not None else sum(counts[w] for w in others) + 1
+    prior = language_model.PRIOR
 
     def chance(before, word):
-        single = (counts[word] - 0.5 if word in counts else 0.5 * len(counts)) / total
-        return 0.3 * followed[before, word] / counts[before] + 0.7 * single if before in counts else single
+        known = rounded(followed[class_of(before), class_of(word)]) + prior * size(class_of(word)) / (total + 1)
+        within = 1 if word in frequent else (counts[word] - 0.5 if word in counts else (1 + 0.5 * len(others)) / unseen) / size(None)
+        return within * known / (size(class_of(before)) + prior + (len(frequent) + 1) / 2**language_model.PROBES)
 
-    for r in language_model.score(docs, model, others, pairs).collect():
-        words = texts[r.doc_id]
+    for r in language_model.score(docs, model).collect():
+        words = language_model.tokens({d[0]: d[1] for d in made_up()}[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
-        # the filter rounds the counts of frequent words and pairs
-        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in pairwise([None, *words])), rel_tol=0.02, abs_tol=0.05)
+        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in pairwise([b"", *words])), rel_tol=1e-9)
+    # after any word, all known words and as many unknown ones as are estimated share at most 1
+    for before in [*counts, b"unknown"]:
+        assert 0.5 < sum(chance(before, w) for w in counts) + unseen * chance(before, b"unknown") <= 1
 
 
-def test_count_filter_returns_rounded_counts():
+def test_unknown_words_score_below_rare_ones(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", k=30) + [f"rare{i}"]) for i in range(100)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = [(0, " ".join(f"rare{i}" for i in range(20))), (1, " ".join(f"invented{i}" for i in range(20))), (2, "a b c")]
+    scores = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert scores[1] < scores[0] < scores[2] < 0
+
+
+def test_language_model_of_no_texts(spark):
+    model = language_model.train(empty(spark))
+    assert language_model.score(empty(spark), model).count() == 0
+    row = language_model.score(spark.createDataFrame([(1, "a b", "", "", 0, "", 1)], SCHEMA), model).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score < 0
+
+
+def test_pair_filter_returns_rounded_counts():
     counts = np.arange(1, 5000)
-    found = language_model.CountFilter(np.arange(len(counts)), counts).counts(np.arange(2 * len(counts)))
-    assert np.mean(np.abs(found[: len(counts)] / counts - 1) < 0.2) > 0.95
-    assert np.mean(found[len(counts) :] == 0) > 0.95
+    table = pa.table({"block": [0], "bits": [language_model.filter_block(np.arange(len(counts)), counts)]})
+    found = language_model.FilterPart(1, 1, 0, table).counts(np.arange(2 * len(counts)))
+    held = found[: len(counts)]
+    assert (held[:5] == counts[:5]).all() and np.mean((held <= counts) & (held > 0.8 * counts)) > 0.99
+    assert np.mean(found[len(counts) :] == 0) > 0.99
 
 
 def test_languages_are_told_apart(spark):
