@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,10 @@ FREQUENT = 200_000
 #: Bytes of the filter that are sent to every task at a time.
 PART = 64_000_000
 #: Training tokens for each block of the filter; it has fewer pairs.
-BLOCK = 8192
-BITS, PROBES = 20, 14
+BLOCK = 16384
+BITS, PROBES = 16, 11
 #: How many sightings of a word the single words count as, when the next word is predicted.
-PRIOR = 1000.0
+PRIOR = 300.0
 DISCOUNT = 0.5
 #: The end of a text is a token, and also stands before the first one; no word is empty.
 END = b""
@@ -52,9 +53,9 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def probes(pairs: np.ndarray, step: int) -> Iterator[np.ndarray]:
-    """Hashes of (pair, step)."""
-    x = (pairs.astype(np.uint64) + np.uint64(step * 0xD1B54A32D192ED03 % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
+def probes(pairs: np.ndarray, steps: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of each (pair, step)."""
+    x = (pairs.astype(np.uint64) + steps.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)) * np.uint64(0x9E3779B97F4A7C15)
     for _ in range(PROBES):
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         yield x ^ (x >> np.uint64(29))
@@ -63,19 +64,20 @@ def probes(pairs: np.ndarray, step: int) -> Iterator[np.ndarray]:
 def filter_block(pairs: np.ndarray, counts: np.ndarray) -> bytes:
     """The block of a filter that holds these pairs."""
     steps = np.searchsorted(SCALE, counts, "right")
-    size = -(-int(steps.sum()) * BITS // 8)
+    begins = np.cumsum(steps) - steps
+    each = np.arange(steps.sum()) - np.repeat(begins, steps) + 1
+    size = -(-len(each) * BITS // 8)
     bits = np.zeros(size * 8, bool)
-    for step in range(1, int(steps.max(initial=0)) + 1):
-        for place in probes(pairs[steps >= step], step):
-            bits[place % np.uint64(size * 8)] = True
+    for place in probes(np.repeat(pairs, steps), each):
+        bits[place % np.uint64(size * 8)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
 class FilterPart:
-    """Every ``parts``-th block of a filter, from one on."""
+    """Every ``parts``-th block of a filter."""
 
-    def __init__(self, blocks: int, parts: int, part: int, table: pa.Table):
-        self.blocks, self.parts, self.part = blocks, parts, part
+    def __init__(self, blocks: int, parts: int, table: pa.Table):
+        self.blocks, self.parts = blocks, parts
         sizes = np.zeros(-(-blocks // parts) + 1, np.int64)
         order = np.argsort(table["block"].to_numpy())
         held = [table["bits"][int(i)].as_py() for i in order]
@@ -83,16 +85,14 @@ class FilterPart:
         self.starts, self.bits = np.cumsum(sizes), np.frombuffer(b"".join(held), np.uint8)
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """Rounded count of each pair; 0 if it isn't in this part."""
-        block = pairs % self.blocks
-        alive = np.flatnonzero(block % self.parts == self.part)
-        at = block[alive] // self.parts
+        """Rounded count of each of this part's pairs; 0 if it is missing."""
+        alive, at = np.arange(len(pairs)), pairs % self.blocks // self.parts
         start, size = self.starts[at] * 8, (self.starts[at + 1] - self.starts[at]) * 8
         alive, start, size = alive[size > 0], start[size > 0], size[size > 0].astype(np.uint64)
         steps, step = np.zeros(len(pairs), np.int64), 1
         while len(alive):
             left = np.arange(len(alive))
-            for place in probes(pairs[alive], step):
+            for place in probes(pairs[alive], np.array([step])):
                 place = start[left] + (place[left] % size[left]).astype(np.int64)
                 left = left[(self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0]
             alive, start, size = alive[left], start[left], size[left]
@@ -174,9 +174,9 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.arrays_zip("words", "times")).alias("x")).groupBy(F.col("x.words").alias("word")).agg(F.sum("x.times").alias("n"))
 
 
-def numbered(places: dict[bytes, int], text: str | None) -> np.ndarray:
+def numbered(places: dict[bytes, int], words: list[bytes]) -> np.ndarray:
     """Places of a text's tokens, with the end before them too."""
-    return np.fromiter((places.get(w, 0) for w in [END, *tokens(text)]), np.int64)
+    return np.fromiter(map(places.get, [END, *words], repeat(0)), np.int64, len(words) + 1)
 
 
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
@@ -197,7 +197,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {w: i for i, w in enumerate(sent.value, 1)}
         for batch in batches:
-            numbers = [numbered(places, t) for t in batch.column(0).to_pylist()]
+            numbers = [numbered(places, tokens(t)) for t in batch.column(0).to_pylist()]
             if numbers:
                 pairs, times = np.unique(np.concatenate([(n[:-1] << 32) | n[1:] for n in numbers]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
@@ -206,7 +206,7 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
         bits = filter_block(table["pair"].to_numpy(), table["n"].to_numpy())
         return pa.table({"block": table["block"][:1], "bits": pa.array([bits], pa.binary())})
 
-    blocks = total // BLOCK * 2 + 1
+    blocks = total // BLOCK + 1
     pairs = texts.mapInArrow(paired, "pair long, n long").withColumn("block", F.col("pair") % blocks)
     # dealt by block, so that counting and building need one shuffle
     pairs = pairs.repartition("block").groupBy("block", "pair").agg(F.sum("n").alias("n"))
@@ -219,20 +219,26 @@ def pair_gains(numbers: DataFrame, model: LanguageModel) -> DataFrame:
     spark = numbers.sparkSession
     parts = max(1, -(-(model.pairs.agg(F.sum(F.length("bits"))).first()[0] or 0) // PART))
     single = spark.sparkContext.broadcast(model.vocabulary.single)
-    gains = None
+    gains, model_blocks = None, model.blocks
     for part in range(parts):
         blocks = model.pairs.where(F.col("block") % parts == part).toArrow()
-        sent = spark.sparkContext.broadcast(FilterPart(model.blocks, parts, part, blocks))
+        sent = spark.sparkContext.broadcast(FilterPart(model.blocks, parts, blocks))
 
-        def gained(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def gained(batches: Iterator[pa.RecordBatch], part=part, sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = [np.frombuffer(b, np.int32).astype(np.int64) for b in batch.column(1).to_pylist()]
+                texts = [np.frombuffer(b, np.int32) for b in batch.column(1).to_pylist()]
                 if not texts:
                     continue
-                pairs, back = np.unique(np.concatenate([(t[:-1] << 32) | t[1:] for t in texts]), return_inverse=True)
-                gain = np.log10(1 + sent.value.counts(pairs) / (PRIOR * single.value[pairs & (2**32 - 1)]))
-                starts = np.cumsum([0, *(len(t) - 1 for t in texts)])[:-1]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(gain[back], starts))], ["row", "gain"])
+                # pairs across the bounds of texts belong to none
+                ends = np.cumsum([len(t) for t in texts])
+                words = np.concatenate(texts).astype(np.int64)
+                pairs = (words[:-1] << 32) | words[1:]
+                held = pairs % model_blocks % parts == part
+                held[ends[:-1] - 1] = False
+                own, back = np.unique(pairs[held], return_inverse=True)
+                gain = np.log10(1 + sent.value.counts(own) / (PRIOR * single.value[own & (2**32 - 1)]))
+                of = np.searchsorted(ends, np.flatnonzero(held), "right")
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(of, gain[back], len(texts)))], ["row", "gain"])
 
         found = saved(numbers.mapInArrow(gained, "row long, gain double"), "lm-gains")
         sent.destroy()
@@ -258,7 +264,8 @@ def score(docs: DataFrame, model: LanguageModel, id: str = "doc_id", text: str =
         for batch in batches:
             columns = [[], [], [], [], [], []]
             for text in batch.column(2).to_pylist():
-                words, numbers = tokens(text), numbered(places, text)
+                words = tokens(text)
+                numbers = numbered(places, words)
                 rare = np.flatnonzero(numbers[1:] == 0)
                 row = (len(words), len(words) - len(rare), exact[numbers[1:]].sum(), single[numbers[1:]].sum() - before[numbers[:-1]].sum(),
                        [words[i].decode("utf-8", "replace") for i in rare], numbers.astype(np.int32).tobytes())

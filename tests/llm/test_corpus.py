@@ -239,11 +239,14 @@ def test_language_model_scores(spark, docs, monkeypatch, part):
         within = 1 if word in frequent else (counts[word] - 0.5 if word in counts else (1 + 0.5 * len(others)) / unseen) / size(None)
         return within * known / (size(class_of(before)) + prior + (len(frequent) + 1) / 2**language_model.PROBES)
 
+    above = []
     for r in language_model.score(docs, model).collect():
         words = language_model.tokens({d[0]: d[1] for d in made_up()}[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(chance(*p)) for p in pairwise([b"", *words])), rel_tol=1e-9)
+        above.append(r.score - sum(math.log10(chance(*p)) for p in pairwise([b"", *words])))
+    # the filter takes one in 2000 unseen pairs for seen
+    assert min(above) > -1e-6 and np.mean(np.abs(above) < 1e-6) > 0.9
     # after any word, all known words and as many unknown ones as are estimated share at most 1
     for before in [*counts, b"unknown"]:
         assert 0.5 < sum(chance(before, w) for w in counts) + unseen * chance(before, b"unknown") <= 1
@@ -268,7 +271,7 @@ def test_language_model_of_no_texts(spark):
 def test_pair_filter_returns_rounded_counts():
     counts = np.arange(1, 5000)
     table = pa.table({"block": [0], "bits": [language_model.filter_block(np.arange(len(counts)), counts)]})
-    found = language_model.FilterPart(1, 1, 0, table).counts(np.arange(2 * len(counts)))
+    found = language_model.FilterPart(1, 1, table).counts(np.arange(2 * len(counts)))
     held = found[: len(counts)]
     assert (held[:5] == counts[:5]).all() and np.mean((held <= counts) & (held > 0.8 * counts)) > 0.99
     assert np.mean(found[len(counts) :] == 0) > 0.99
