@@ -206,16 +206,22 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """``key`` and ``spans`` (start and end in bytes, in order, apart) of the repeats in each of the distinct texts that has any.
 
-    ``texts`` has a ``key`` for each text, the ``first`` id of its documents, and the ``text`` in bytes.
+    ``rows`` have the ``order`` of each document, its ``text`` in bytes and the text's
+    ``digest``; ``firsts`` has a ``key`` and the ``first`` document for each digest.
     """
-    marked = texts.select("text", "key").mapInArrow(per_text(lambda text, key: (u := np.unique(marks(text)), np.full(len(u), key)), mark=pa.int64(), key=pa.int64()), "mark long, key long")
-    shared = saved(marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "passage-marks")
-    wanted = marked.join(shared, "mark").groupBy("key").agg(F.collect_list("mark").alias("wanted"))
+    # marks are read from all rows, since choosing the first of each text here would shuffle the texts once more
+    code = F.xxhash64("digest").alias("code")
+    marked = rows.where(F.length("text") >= LENGTH).select("text", code)
+    marked = marked.mapInArrow(per_text(lambda text, code: (u := np.unique(marks(text)), np.full(len(u), code)), mark=pa.int64(), code=pa.int64()), "mark long, code long")
+    shared = saved(marked.groupBy("mark").agg(F.min("code").alias("one"), F.max("code").alias("other")).where("one != other").select("mark"), "passage-marks")
+    wanted = marked.join(shared, "mark").groupBy("code").agg(F.collect_set("mark").alias("wanted"))
+    wanted = firsts.withColumn("code", code).join(wanted, "code").select("digest", "key", "first", "wanted")
     types = {"key": pa.int64(), "first": pa.int64(), "at": pa.int32(), "mark": pa.int64(), "stretch": pa.binary()}
-    cut = texts.join(wanted, "key").select("key", "first", "text", "wanted").mapInArrow(per_text(stretches_of, **types), "key long, first long, at int, mark long, stretch binary")
+    texts = rows.join(wanted, "digest").where("order = first")
+    cut = texts.select("key", "first", "text", "wanted").mapInArrow(per_text(stretches_of, **types), "key long, first long, at int, mark long, stretch binary")
     cut = saved(cut, "passage-stretches")
 
     distinct = saved(cut.groupBy("mark", "stretch").agg(F.min("first").alias("first")), "passage-texts")
@@ -261,8 +267,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     rows = rows.withColumn("order", order).withColumn("digest", digest(F.col("text")))
     firsts = rows.where(F.length("text") >= LENGTH).groupBy("digest").agg(F.min("order").alias("first"))
     firsts = saved(firsts.withColumn("key", F.monotonically_increasing_id()), "passage-firsts")
-    texts = rows.join(firsts, "digest").where("order = first").select("key", "first", "text")
-    spans = repeated_spans(texts)
+    spans = repeated_spans(rows, firsts)
     rows = rows.join(firsts.join(spans, "key", "left"), "digest", "left")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
     rows = rows.select("id", "text", F.when(F.col("order") > F.col("first"), whole).otherwise(F.col("spans")).alias("spans"))
