@@ -1,10 +1,9 @@
 """Checkpointed Structured Streaming versions of the analyses.
 
 Every job takes a source folder of Parquet files (new files are new data), a
-checkpoint folder and an output folder. Runs use ``availableNow``: they process
-what has arrived and stop, and a later run with the same checkpoint resumes
-where the last one left off. ``drain=True`` marks the end of a bounded input:
-one far-future row is fed through a control folder so that every open window
-closes and every pending order expires; after a drain, that checkpoint should
-not take more real data, which would all be late.
+checkpoint folder and an output folder. A run takes what has arrived and stops, or
+with a trigger interval goes on until it is stopped; a later run with the same
+checkpoint resumes where the last one left off. A drain closes every open window
+and settles every open order by what is known; the stream can go on afterwards,
+and only rows that belong to closed windows are late then.
 """

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.streaming.sources import StreamSource, feed_stream, record_metrics, run_available
+from eventide.streaming.sources import StreamSource, feed_stream
 
 
-def run_ingest_order_lines(spark: SparkSession, source: StreamSource, checkpoint: str, output: str) -> DataFrame:
+def run_ingest_order_lines(
+    spark: SparkSession, source: StreamSource, checkpoint: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Land the lines that are there; with an interval like ``"30 seconds"``, go on until stopped."""
     lines = feed_stream(spark, source).select("seq", "value")
-    q = (
+    writer = (
         lines.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/landing")
         .option("path", f"{output}/lines")
-        .trigger(availableNow=True)
-        .start()
     )
-    record_metrics(spark, output, "feed", run_available(q))
+    (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start().awaitTermination()
     return spark.read.parquet(f"{output}/lines")
