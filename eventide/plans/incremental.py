@@ -95,7 +95,10 @@ def run_incremental(
     behavior = read_user_behavior(spark, folder)
     for lo, hi in bounds:
         merge_slice(spark, behavior, lo, hi, table, n)
-    return spark.read.parquet(f"{table}/leaderboard").select(*LEADERBOARD_COLUMNS)
+    # a feed without any view has written no window yet
+    schema = "window_end timestamp, rank int, item_id bigint, view_count bigint, window_day date"
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("window_day").parquet(f"{table}/leaderboard")
+    return spark.read.schema(schema).parquet(f"{table}/leaderboard").select(*LEADERBOARD_COLUMNS)
 
 
 def seq_slices(df: DataFrame, parts: int) -> list[tuple[int, int]]:

@@ -37,6 +37,12 @@ def test_a_slice_without_views_changes_nothing(spark, scratch):
     assert run_incremental(spark, scratch, f"{scratch}/two", [(0, 1), (1, 2)]).count() == once == 12
 
 
+def test_a_feed_without_views_has_an_empty_leaderboard(spark, scratch):
+    schema = "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long"
+    spark.createDataFrame([(0, 1, 7, 1, "buy", 1748822400)], schema).write.parquet(f"{scratch}/user_behavior.parquet")
+    assert run_incremental(spark, scratch, f"{scratch}/board", [(0, 1)]).collect() == []
+
+
 def test_overlapping_slices_are_refused(spark, scratch):
     rows = [(i, 1, 7, 1, "pv", 1748822400 + i) for i in range(4)]
     schema = "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long"
