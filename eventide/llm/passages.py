@@ -216,19 +216,23 @@ def repeated_spans(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     code = F.xxhash64("digest").alias("code")
     marked = rows.where(F.length("text") >= LENGTH).select("text", code)
     marked = marked.mapInArrow(per_text(lambda text, code: (u := np.unique(marks(text)), np.full(len(u), code)), mark=pa.int64(), code=pa.int64()), "mark long, code long")
-    shared = saved(marked.groupBy("mark").agg(F.min("code").alias("one"), F.max("code").alias("other")).where("one != other").select("mark"), "passage-marks")
-    wanted = marked.join(shared, "mark").groupBy("code").agg(F.collect_set("mark").alias("wanted"))
+    shared = saved(marked.groupBy("mark").agg(F.min("code").alias("one"), F.max("code").alias("other")).where("one != other").select("mark"), "passage-marks", free=True)
+    wanted = saved(marked.join(shared, "mark").groupBy("code").agg(F.collect_set("mark").alias("wanted")), "passage-wanted", free=True)
     wanted = firsts.withColumn("code", code).join(wanted, "code").select("digest", "key", "first", "wanted")
     types = {"key": pa.int64(), "first": pa.int64(), "at": pa.int32(), "mark": pa.int64(), "stretch": pa.binary()}
     texts = rows.join(wanted, "digest").where("order = first")
     cut = texts.select("key", "first", "text", "wanted").mapInArrow(per_text(stretches_of, **types), "key long, first long, at int, mark long, stretch binary")
-    cut = saved(cut, "passage-stretches")
+    cut = saved(cut, "passage-stretches", free=True)
 
-    distinct = saved(cut.groupBy("mark", "stretch").agg(F.min("first").alias("first")), "passage-texts")
+    distinct = saved(cut.groupBy("mark", "stretch").agg(F.min("first").alias("first"), F.max("first").alias("last")), "passage-texts", free=True)
     crowded = distinct.groupBy("mark").count().where(F.col("count") > CROWD).select("mark")
     sortable = distinct.join(crowded, "mark", "left_anti").select("mark", "stretch", "first")
     found = sortable.repartition("mark").sortWithinPartitions("mark").mapInArrow(sorted_repeats, "stretch binary, first long, bits long")
-    found = found.unionByName(crowded_repeats(distinct.join(crowded, "mark", "left_semi")))
+    found = found.unionByName(crowded_repeats(distinct.join(crowded, "mark", "left_semi").drop("last")))
+
+    found = saved(found.where("bits != 0"), "passage-repeats", free=True)
+    # stretches that no other text has, in whole or in part, take nothing from any text
+    found = found.unionByName(distinct.where("first < last").select("stretch", "first", F.lit(0).cast("long").alias("bits")))
 
     # two independent hashes stand for the stretch, so that its bytes aren't shuffled again
     hashes = [F.xxhash64("stretch").alias("hash"), F.crc32("stretch").alias("check")]
@@ -238,7 +242,7 @@ def repeated_spans(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     bits = F.when(F.col("first") > F.col("least"), F.col("every")).otherwise(F.col("bits"))
     lost = cut.select("key", "first", "at", *hashes).join(found, ["hash", "check"]).select("key", "at", bits.alias("bits")).where("bits != 0")
     lost = lost.groupBy("key").agg(F.collect_list("at").alias("at"), F.collect_list("bits").alias("bits"))
-    return saved(lost.mapInArrow(merged_spans, "key long, spans array<struct<start: int, end: int>>"), "passage-spans")
+    return saved(lost.mapInArrow(merged_spans, "key long, spans array<struct<start: int, end: int>>"), "passage-spans", free=True)
 
 
 def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +270,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     rows = docs.select(docs[id].alias("id"), F.coalesce(docs[text], F.lit("")).cast("binary").alias("text"))
     rows = rows.withColumn("order", order).withColumn("digest", digest(F.col("text")))
     firsts = rows.where(F.length("text") >= LENGTH).groupBy("digest").agg(F.min("order").alias("first"))
-    firsts = saved(firsts.withColumn("key", F.monotonically_increasing_id()), "passage-firsts")
+    firsts = saved(firsts.withColumn("key", F.monotonically_increasing_id()), "passage-firsts", free=True)
     spans = repeated_spans(rows, firsts)
     rows = rows.join(firsts.join(spans, "key", "left"), "digest", "left")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))

@@ -20,14 +20,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+#: Makes Spark delete a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame, job: str, free: bool = False) -> DataFrame:
     """Write ``df`` once below the shared folder and read it back.
 
     Later steps start from the written table, so a lost executor costs no more
-    than the step it was working on.
+    than the step it was working on. With ``free``, what the step shuffled is
+    deleted once the table is written, so that only one step's data fill the disks.
     """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, job), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true" if free else before)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
