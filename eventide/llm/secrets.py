@@ -42,6 +42,9 @@ HEX = Rule("hex", 1, r"[0-9a-f]{16,}")
 PRIVATE_KEY = Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----")
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
+#: Matches whose places are summed in one list, at least.
+BLOCK = 128
+
 LEDGER = "blob BINARY, rules ARRAY<STRING>, found ARRAY<STRUCT<start: INT, end: INT, rule: STRING>>"
 
 
@@ -54,7 +57,9 @@ def matches(text: Column, rule: Rule) -> Column:
     """Start and end (exclusive, in code points) of each match, with the rule's name.
 
     Splitting at the pattern gives the text between the matches, so running
-    lengths of both give the places.
+    lengths of both give the places. They are summed within blocks of matches and
+    then over the blocks: a list grows by copying, and one long list would take
+    time with the square of the matches.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
@@ -63,16 +68,29 @@ def matches(text: Column, rule: Rule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
     )
     none = F.array().cast("array<struct<start:int,end:int,rule:string>>")
+    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.lit(rule.name).alias("rule"))
 
     def step(acc: Column, x: Column) -> Column:
         begin = acc["at"] + x["gap"]
         end = begin + F.coalesce(x["size"], F.lit(0))
-        one = F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(rule.name).alias("rule")))
-        found = F.when(x["value"] >= rule.shortest, F.concat(acc["found"], one)).otherwise(acc["found"])
+        found = F.when(x["value"] >= rule.shortest, F.concat(acc["found"], F.array(span(begin, end)))).otherwise(acc["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, step, lambda acc: acc["found"])).otherwise(none)
+    def join(acc: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda m: span(acc["at"] + m["start"], acc["at"] + m["end"]))
+        return F.struct((acc["at"] + block["at"]).alias("at"), F.concat(acc["blocks"], F.array(moved)).alias("blocks"))
+
+    def places(parts: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        # cutting out a block copies the whole list, so longer lists are cut into longer blocks
+        block = F.greatest(F.lit(BLOCK), F.ceil(F.sqrt(F.size(parts))).cast("int"))
+        begins = F.sequence(F.lit(1), F.size(parts), block)
+        blocks = F.transform(begins, lambda at: F.aggregate(F.slice(parts, at, block), start, step))
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,rule:string>>>").alias("blocks"))
+        return F.aggregate(blocks, empty, join, lambda acc: F.flatten(acc["blocks"]))
+
+    # a list of one binds the parts to a name, so that each text is searched once and not once for each block
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(parts), places)[0]).otherwise(none)
 
 
 class SecretLedger:

@@ -306,3 +306,17 @@ def test_insults_are_found_in_disguise(spark):
     assert min(machine.scores(["z.w.o.c.k.e.l", "z w o c k e l", "zwoockel", "Zwockel!"])) >= 0.7
     assert max(machine.scores([None, "", "12 345"])) < 0.7
     assert toxicity.without_toxic(docs, machine).columns == docs.columns
+
+
+def test_places_of_thousands_of_secrets(spark):
+    rng = random.Random(4)
+    # invented keys, some of them too short to count
+    made = " ".join(rng.choice(["é", "token=", "secret: ", "AKIA"]) + "".join(rng.choices("0123456789abcdef", k=rng.randint(5, 30))) for _ in range(3000))
+    texts = [made, made[:500], "token=" + "a" * 12, *(" ".join(["token=" + "b" * 12] * n) for n in (127, 128, 129, 256))]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    for rule in secrets.RULES:
+        rows = df.select("id", secrets.matches(F.col("text"), rule).alias("found")).collect()
+        for r in rows:
+            assert [(f.start, f.end) for f in r.found] == [
+                m.span() for m in re.finditer(rule.pattern, texts[r.id], re.ASCII) if len(m[rule.group]) >= rule.shortest
+            ]
