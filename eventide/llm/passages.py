@@ -28,6 +28,8 @@ from eventide.llm.shared import saved
 LENGTH, GRAM = 50, 16
 #: Strings that start in one stretch; the strings to remove are bits of a long.
 STARTS = LENGTH - GRAM + 1
+#: Bytes that every string has on one side of any gram within it.
+SIDE = (LENGTH - GRAM + 1) // 2
 #: Stretches of one mark that a suffix sort takes; strings of more crowded marks are compared one by one.
 CROWD = 10_000
 #: Bytes of stretches that are sorted together; three of their ranks fit in 63 bits.
@@ -45,14 +47,18 @@ def eights(text: bytes) -> np.ndarray:
     return out[: len(text)]
 
 
+def gram_hashes(x: np.ndarray) -> np.ndarray:
+    """48 bits that stand for the gram at each place, from the text's ``eights``; the last eight places have none."""
+    mixed = (x[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ ((x[8:] ^ (x[8:] >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return (mixed >> np.uint64(16)).astype(np.int64)
+
+
 def marks(text: bytes) -> np.ndarray:
     """For each string of ``LENGTH`` bytes, the least hash of the grams within it."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
-    x = eights(text)
-    mixed = (x[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ ((x[8:] ^ (x[8:] >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F))
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    least, reach = (mixed[: len(text) - GRAM + 1] >> np.uint64(16)).astype(np.int64), 1
+    least, reach = gram_hashes(eights(text))[: len(text) - GRAM + 1], 1
     while reach < STARTS:
         step = min(reach, STARTS - reach)
         least = np.minimum(least[:-step], least[step:])
@@ -60,6 +66,14 @@ def marks(text: bytes) -> np.ndarray:
     return least
 
 
+def marks_of(text: bytes, code: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each mark of the text once, with the text's code."""
+    own = marks(text)
+    # neighbours mostly share their mark, and few numbers are sorted sooner than many
+    own = np.unique(own[np.append(True, own[1:] != own[:-1])])
+    return own, np.full(len(own), code)
+
+
 def packed(*keys: np.ndarray) -> np.ndarray:
     """Up to three columns of numbers below 2**21 as one that sorts like them."""
     out = keys[0]
@@ -134,20 +148,47 @@ def repeats(stretches: list[bytes], ids: np.ndarray) -> np.ndarray:
     return np.add.reduceat(earlier.astype(np.int64) << offset, np.cumsum(counts) - counts)
 
 
+def alike(stretches: list[bytes], own: np.ndarray) -> np.ndarray:
+    """Places of the stretches that may have a string in common with another one of the same mark.
+
+    A string reaches at least ``SIDE`` bytes to the left or to the right of the
+    gram that gave its mark, so two equal strings agree on one of these sides.
+    """
+    sizes = np.array([len(s) for s in stretches])
+    ends = np.cumsum(sizes)
+    x = eights(b"".join(stretches) + bytes(GRAM + SIDE))
+    owner = np.repeat(np.arange(len(stretches)), sizes)
+    at = np.flatnonzero(gram_hashes(x)[: len(owner)] == own[owner])
+    owner = owner[at]
+    may = np.zeros(len(stretches), bool)
+    for side, fits in ((-SIDE, at - SIDE >= (ends - sizes)[owner]), (GRAM, at + GRAM + SIDE <= ends[owner])):
+        begins, who = at[fits] + side, owner[fits]
+        key = own[who].astype(np.uint64)
+        for step in (0, 8, SIDE - 8):
+            key = (key ^ x[begins + step]) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(32)
+        order = np.argsort(key)
+        same = key[order[1:]] == key[order[:-1]]
+        may[who[order[np.append(same, False) | np.append(False, same)]]] = True
+    return np.flatnonzero(may)
+
+
 def sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``repeats`` of whole marks at a time; the rows (mark, stretch, id) come in order of their marks."""
+    """The stretches with ``repeats``, found for whole marks at a time; the rows (mark, stretch, id) come in order of their marks."""
     held: list[tuple] = []
     size = start = 0  # start: where the last mark's rows begin
 
     def done(rows: list[tuple]) -> pa.RecordBatch:
-        marks = np.array([r[0] for r in rows])
-        same = marks[1:] == marks[:-1]
+        marks, stretches, ids = zip(*rows)
+        own = np.array(marks)
+        same = own[1:] == own[:-1]
         # a stretch that is alone with its mark has nothing to be compared with
-        shared = np.flatnonzero(np.append(same, False) | np.append(False, same))
-        found = np.zeros(len(rows), np.int64)
-        if len(shared):
-            found[shared] = repeats([rows[i][1] for i in shared], np.array([rows[i][2] for i in shared], np.int64))
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.int64()), pa.array(found)], ["stretch", "first", "bits"])
+        left = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        left = left[alike([stretches[i] for i in left], own[left])] if len(left) else left
+        texts, ids = [stretches[i] for i in left], np.array(ids, np.int64)[left]
+        bits = repeats(texts, ids) if len(left) else np.zeros(0, np.int64)
+        some = np.flatnonzero(bits)
+        return pa.RecordBatch.from_arrays([pa.array([texts[i] for i in some], pa.binary()), pa.array(ids[some]), pa.array(bits[some])], ["stretch", "first", "bits"])
 
     for batch in batches:
         for row in zip(*(batch.column(k).to_pylist() for k in range(3))):
@@ -215,7 +256,7 @@ def repeated_spans(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     # marks are read from all rows, since choosing the first of each text here would shuffle the texts once more
     code = F.xxhash64("digest").alias("code")
     marked = rows.where(F.length("text") >= LENGTH).select("text", code)
-    marked = marked.mapInArrow(per_text(lambda text, code: (u := np.unique(marks(text)), np.full(len(u), code)), mark=pa.int64(), code=pa.int64()), "mark long, code long")
+    marked = marked.mapInArrow(per_text(marks_of, mark=pa.int64(), code=pa.int64()), "mark long, code long")
     shared = saved(marked.groupBy("mark").agg(F.min("code").alias("one"), F.max("code").alias("other")).where("one != other").select("mark"), "passage-marks", free=True)
     wanted = saved(marked.join(shared, "mark").groupBy("code").agg(F.collect_set("mark").alias("wanted")), "passage-wanted", free=True)
     wanted = firsts.withColumn("code", code).join(wanted, "code").select("digest", "key", "first", "wanted")

@@ -96,3 +96,19 @@ def test_repeats_of_stretches(seed):
             first[s[i : i + 50]] = min(id, first.get(s[i : i + 50], id))
     expected = [sum((first[s[i : i + 50]] < id) << i for i in range(len(s) - 49)) for id, s in zip(ids.tolist(), stretches)]
     assert passages.repeats(stretches, ids).tolist() == expected
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_stretches_set_aside_share_no_string(seed):
+    rng = random.Random(seed)
+    texts = ["".join(rng.choices("ab", k=30)).encode() * 3 + "".join(rng.choices("abc", k=60)).encode() for _ in range(4)]
+    texts += [t[rng.randrange(40) :] + b"x" * seed for t in texts]
+    rows = []
+    for text in texts:
+        rows += [(m, s) for m, s in zip(*passages.stretches_of(0, 0, text, passages.marks(text).tolist())[3:])]
+    rows = sorted(set(rows))
+    kept = set(passages.alike([s for _, s in rows], np.array([m for m, _ in rows])).tolist())
+    strings = [{s[i : i + 50] for i in range(len(s) - 49)} for _, s in rows]
+    for i, (mark, _) in enumerate(rows):
+        if any(i != j and mark == other and strings[i] & strings[j] for j, (other, _) in enumerate(rows)):
+            assert i in kept
