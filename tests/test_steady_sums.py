@@ -1,8 +1,16 @@
-"""Sums that stay the same over a run of windows; all rows are made up for the tests."""
+"""Sums that stay the same over a run of windows, and leaderboards made from them; all rows are made up for the tests."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from eventide.operators.ranking import contenders
 from eventide.operators.windows import steady_sums
+from eventide.plans.behavior import sliding_leaderboard
 
 WINDOWS = "key string, n bigint, _first bigint, _last bigint"
 
@@ -12,3 +20,27 @@ def test_sums_change_only_where_rows_enter_or_leave(spark):
     runs = sorted(tuple(r) for r in steady_sums(rows, ["key"], ["n"], 600, 5).select("key", "_first", "_last", "n").collect())
     # the second key crosses the edge of a block
     assert runs == [("a", 1, 100, 2), ("a", 101, 120, 3), ("a", 121, 220, 1), ("b", 1900, 1919, 1), ("b", 1920, 2019, 1)]
+
+
+def test_keys_that_cannot_win_are_left_out(spark):
+    rows = spark.createDataFrame([("top", 9, 1, 120)] + [(f"k{i}", 1, 1, 120) for i in range(50)], WINDOWS)
+    sums = steady_sums(rows, ["key"], ["n"], 600, 5)
+    left = contenders(sums, rows, "key", "n", 1, 60).where(F.col("_first").between(60, 119))
+    assert {r.key for r in left.collect()} == {"top"}
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_leaderboard_equals_brute_force(spark, n):
+    rng = random.Random(n)
+    events = [(f"k{int(rng.paretovariate(0.7)) % 40}", rng.randrange(-200, 400)) for _ in range(600)]
+    windows: dict[int, Counter] = {}
+    for key, second in events:
+        for end in range(second // 5 + 1, second // 5 + 13):
+            windows.setdefault(end * 5, Counter())[key] += 1
+    expected = {
+        (end, rank, key, count)
+        for end, counts in windows.items()
+        for rank, (key, count) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:n], 1)
+    }
+    board = sliding_leaderboard(spark.createDataFrame(events, "key string, epoch_s bigint"), "key", n, "views", 60, 5)
+    assert {tuple(r) for r in board.withColumn("window_end", F.unix_seconds("window_end")).collect()} == expected
