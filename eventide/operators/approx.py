@@ -17,20 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ranking import top_n
-from eventide.operators.windows import (
-    END,
-    PANE,
-    block_panes_for,
-    fan_out_by_block,
-    pane_of,
-    panes_per_window,
-    window_end_ts,
-)
+from eventide.operators.ranking import top_of_windows
+from eventide.operators.windows import PANE, in_windows, pane_of, per_window, steady_sums
 
 EPSILON = 0.001
 
 
+def pruned_panes(
+    df: DataFrame, key: str, time_s: str, size_s: int, slide_s: int, count_col: str, epsilon: float
+) -> DataFrame:
+    """Counts per (key, pane) that are more than ``epsilon`` of their pane's total, with the windows they count in."""
+    panes = df.groupBy(key, pane_of(time_s, slide_s).alias(PANE)).agg(F.count(F.lit(1)).alias(count_col))
+    # One row per pane: as small as the time span divided by the slide.
+    totals = panes.groupBy(PANE).agg(F.sum(count_col).alias("_total"))
+    kept = panes.join(totals, PANE).where(F.col(count_col) > F.lit(epsilon) * F.col("_total"))
+    return in_windows(kept, size_s, slide_s)
+
+
 def pruned_sliding_counts(
     df: DataFrame,
     key: str,
@@ -41,14 +44,8 @@ def pruned_sliding_counts(
     epsilon: float = EPSILON,
 ) -> DataFrame:
     """Approximate counts per (window, key): window_end, key, count_col (never over the truth)."""
-    panes = df.groupBy(key, pane_of(time_s, slide_s).alias(PANE)).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per pane: as small as the time span divided by the slide.
-    totals = panes.groupBy(PANE).agg(F.sum("_n").alias("_total"))
-    kept = panes.join(totals, PANE).where(F.col("_n") > F.lit(epsilon) * F.col("_total"))
-    last = F.col(PANE) + panes_per_window(size_s, slide_s)
-    fanned = fan_out_by_block(kept, [key], ["_n"], F.col(PANE) + 1, last, block_panes_for(size_s, slide_s))
-    sums = fanned.groupBy("_blk", END, key).agg(F.sum("_n").cast("bigint").alias(count_col))
-    return sums.select(window_end_ts(END, slide_s).alias("window_end"), key, count_col)
+    kept = pruned_panes(df, key, time_s, size_s, slide_s, count_col, epsilon)
+    return per_window(steady_sums(kept, [key], [count_col], size_s, slide_s), slide_s)
 
 
 def approx_leaderboard(
@@ -67,5 +64,5 @@ def approx_leaderboard(
     true count of at least c_N - epsilon * T, and a key above c_N + 2 epsilon T
     is always listed.
     """
-    counts = pruned_sliding_counts(df, key, time_s, size_s, slide_s, count_col, epsilon)
-    return top_n(counts, ["window_end"], count_col, key, n).select("window_end", "rank", key, count_col)
+    kept = pruned_panes(df, key, time_s, size_s, slide_s, count_col, epsilon)
+    return top_of_windows(kept, key, count_col, n, size_s, slide_s)
