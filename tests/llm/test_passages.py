@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import passages
+from eventide.session import shared_dir
 
 SCHEMA = "doc_id long, text string, spans string, kept int, mark string"
 
@@ -74,6 +77,24 @@ def test_empty_table(spark):
     assert passages.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_tables_that_the_result_reads_stay(spark):
+    tables = lambda: {p.as_uri().replace("file:///", "file:/") for p in Path(shared_dir(spark)).rglob("*.parquet") if p.is_file()}
+    before = tables()
+    result = passages.without_repeats(spark.createDataFrame(made_up(), SCHEMA))
+    assert tables() - before == {f.replace("file:///", "file:/") for f in result.inputFiles()}
+
+
+def test_joined_texts_have_the_marks_and_stretches_of_each():
+    texts = [r[1].encode() for r in made_up(7) if r[1] and len(r[1]) >= passages.LENGTH]
+    own = [set(passages.marks(t).tolist()) for t in texts]
+    codes = list(range(len(texts)))
+    batch = pa.RecordBatch.from_pydict({"text": texts, "code": codes, "key": codes, "first": codes, "wanted": [sorted(m)[::2] for m in own]})
+    assert sorted(zip(*passages.marks_of(batch).to_pydict().values())) == sorted((m, i) for i in codes for m in own[i])
+    wanted = sorted({m for s in own for m in sorted(s)[::2]})
+    alone = [row for i, t in zip(codes, texts) for row in zip(*(list(c) for c in passages.stretches_of(i, i, t, wanted)))]
+    assert list(zip(*passages.cut_texts(batch).to_pydict().values())) == alone
+
+
 @pytest.mark.parametrize("letters", [1, 2, 5])
 def test_suffix_order(letters):
     rng = np.random.default_rng(letters)
@@ -112,3 +133,9 @@ def test_stretches_set_aside_share_no_string(seed):
     for i, (mark, _) in enumerate(rows):
         if any(i != j and mark == other and strings[i] & strings[j] for j, (other, _) in enumerate(rows)):
             assert i in kept
+
+
+def test_equal_stretches_with_their_gram_at_the_end():
+    text = bytes(range(60, 110))
+    gram = passages.gram_hashes(passages.eights(text + bytes(16)))[passages.LENGTH - passages.GRAM]
+    assert passages.alike([text, text], np.array([gram, gram])).tolist() == [0, 1]
