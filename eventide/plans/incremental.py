@@ -3,7 +3,8 @@
 The table folder holds two tables:
 
 * ``counts``: per-window item view counts of each slice, under
-  ``slice=<lo>_<hi>/window_day=<day>``. A run overwrites only its own slice's
+  ``slice=<lo>_<hi>/window_day=<day>``. Neighbouring windows in which an item has
+  the same count are one row, with the first and the last of their ends. A run overwrites only its own slice's
   folder, so rerunning a slice replaces identical counts.
   Slices may not overlap, as shared rows would count twice.
 * ``leaderboard``: the ranked rows, partitioned by the UTC day of the window
@@ -23,9 +24,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import floor_div
 from eventide.operators import filters
-from eventide.operators.ranking import top_n
-from eventide.operators.windows import sliding_counts
+from eventide.operators.ranking import top_of_windows
+from eventide.operators.windows import FIRST, LAST, PANE, in_windows, pane_of, steady_sums
 from eventide.plans.behavior import SLIDE_S, WINDOW_S
 from eventide.session import run_dir
 from eventide.sources.tables import read_user_behavior
@@ -37,6 +39,22 @@ def _window_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def window_counts(views: DataFrame) -> DataFrame:
+    """Views per item, once for each run of windows of one day in which they stay the same."""
+    panes = views.groupBy("item_id", pane_of("epoch_s", SLIDE_S).alias(PANE)).agg(F.count(F.lit(1)).alias("view_count"))
+    sums = steady_sums(in_windows(panes, WINDOW_S, SLIDE_S), ["item_id"], ["view_count"], WINDOW_S, SLIDE_S)
+    per_day = 86400 // SLIDE_S
+    days = F.explode(F.sequence(floor_div(FIRST, per_day), floor_div(LAST, per_day))).alias("_day")
+    begin = F.col("_day") * per_day
+    return sums.select("*", days).select(
+        "item_id",
+        "view_count",
+        F.greatest(FIRST, begin).alias(FIRST),
+        F.least(F.col(LAST), begin + (per_day - 1)).alias(LAST),
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("window_day"),
+    )
+
+
 def stored_slices(spark: SparkSession, path: str) -> list[tuple[int, int]]:
     """Bounds of the slices stored below ``path``."""
     try:
@@ -64,9 +82,8 @@ def merge_slice(
     """
     refuse_overlap(spark, f"{table}/counts", lo, hi)
     rows = behavior.where((F.col("seq") >= lo) & (F.col("seq") < hi))
-    counts = sliding_counts(filters.page_views(rows), ["item_id"], "epoch_s", WINDOW_S, SLIDE_S, "view_count")
+    counts = window_counts(filters.page_views(rows))
     slice_path = f"{table}/counts/slice={lo}_{hi}"
-    counts = counts.withColumn("window_day", _window_day("window_end"))
     counts.write.mode("overwrite").partitionBy(
         "window_day"
     ).parquet(slice_path)
@@ -75,10 +92,8 @@ def merge_slice(
     if not days:
         return
     stored = spark.read.schema(counts.schema).parquet(f"{table}/counts").where(F.col("window_day").isin(days))
-    totals = stored.groupBy("window_day", "window_end", "item_id").agg(
-        F.sum("view_count").cast("bigint").alias("view_count")
-    )
-    ranked = top_n(totals, ["window_day", "window_end"], "view_count", "item_id", n)
+    ranked = top_of_windows(stored.drop("window_day"), "item_id", "view_count", n, WINDOW_S, SLIDE_S)
+    ranked = ranked.withColumn("window_day", _window_day("window_end"))
     (
         ranked.select(*LEADERBOARD_COLUMNS, "window_day")
         .write.mode("overwrite")
