@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import contenders
-from eventide.operators.windows import steady_sums
+from eventide.operators.windows import sliding_counts, steady_sums
 from eventide.plans.behavior import sliding_leaderboard
 
 WINDOWS = "key string, n bigint, _first bigint, _last bigint"
@@ -29,6 +29,15 @@ def test_keys_that_cannot_win_are_left_out(spark):
     assert {r.key for r in left.collect()} == {"top"}
 
 
+def test_no_task_holds_a_large_share_of_many_keys(spark):
+    events = spark.range(20000).select(F.col("id").alias("key"), (F.col("id") % 900).alias("epoch_s"))
+    counts = sliding_counts(events, ["key"], "epoch_s", 300, 300)
+    per_task = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    shuffled_into = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(per_task) == 20000
+    assert max(per_task) < 20000 / shuffled_into / 4
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_leaderboard_equals_brute_force(spark, n):
     rng = random.Random(n)
