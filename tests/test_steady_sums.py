@@ -8,9 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.ranking import contenders
+from eventide.operators.ranking import contenders, sure_sums
+from eventide.operators.sequences import first_follower
 from eventide.operators.windows import sliding_counts, steady_sums
 from eventide.plans.behavior import sliding_leaderboard
+from eventide.streaming.sources import StreamSource
+from eventide.streaming.windows import count_stream
 
 WINDOWS = "key string, n bigint, _first bigint, _last bigint"
 
@@ -29,13 +32,36 @@ def test_keys_that_cannot_win_are_left_out(spark):
     assert {r.key for r in left.collect()} == {"top"}
 
 
+def spread_finely(spark, rows, total, task=F.spark_partition_id):
+    """Whether there are ``total`` rows, of which no task holds a quarter of a usual partition."""
+    per_task = [r["count"] for r in rows.groupBy(task()).count().collect()]
+    shuffled_into = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sum(per_task) == total and max(per_task) < total / shuffled_into / 4
+
+
 def test_no_task_holds_a_large_share_of_many_keys(spark):
     events = spark.range(20000).select(F.col("id").alias("key"), (F.col("id") % 900).alias("epoch_s"))
-    counts = sliding_counts(events, ["key"], "epoch_s", 300, 300)
-    per_task = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
-    shuffled_into = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert sum(per_task) == 20000
-    assert max(per_task) < 20000 / shuffled_into / 4
+    assert spread_finely(spark, sliding_counts(events, ["key"], "epoch_s", 300, 300), 20000)
+
+
+def test_no_task_holds_a_large_share_of_the_sums_that_rule_keys_out(spark):
+    rows = spark.range(20000).select(F.col("id").alias("key"), F.lit(1).alias("n"), F.lit(6).alias("_first"), F.lit(11).alias("_last"))
+    assert spread_finely(spark, sure_sums(rows, "key", "n", 6), 20000)
+
+
+def test_no_task_holds_a_large_share_of_many_sequences(spark):
+    events = spark.range(20000).select(F.col("id").alias("key"), F.col("id").alias("seq"), F.lit(0).alias("epoch_s"))
+    assert spread_finely(spark, first_follower(events, "key", "epoch_s", "seq", F.lit(True), F.lit(False), 900, []), 20000)
+
+
+def test_no_task_holds_a_large_share_of_a_micro_batch(spark, scratch):
+    # one row in three isn't counted
+    kind = F.when(F.col("id") % 3 == 0, "buy").otherwise("pv").alias("behavior")
+    item = F.col("id").alias("item_id")
+    rows = spark.range(20000).select(item, kind, (F.col("id") % 290 + 1_748_822_400).alias("epoch_s"))
+    stream = count_stream(spark, StreamSource(scratch, "user_behavior"), f"{scratch}/checkpoint", f"{scratch}/output")
+    stream.take(rows, 0)
+    assert spread_finely(spark, spark.read.parquet(f"{scratch}/checkpoint/state/0/new"), 20000, F.input_file_name)
 
 
 @pytest.mark.parametrize("n", [1, 3])
