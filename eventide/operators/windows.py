url_view_counts: shuffle requests once instead of twice

Symptom: url_view_counts wrote three times as many bytes to the shuffle as it read from the access log.
Evidence: over 1.5 million requests (0.02 GB), each request was shuffled to be counted per slide of time (24 MB), and nearly as many counts were shuffled again to be summed per window (36 MB).
Fix: events with a key go straight to the task that sums their windows and are counted there; blocks of time are 8 windows long, so few events are copied and a hot key is still spread over time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1719 -> 1029 s, shuffle 0.85 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 4011 -> 4060 s, shuffle 3.82 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 1327 -> 1191 s, shuffle 0.77 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 168 MB.

@@ -7,6 +7,7 @@ Windows are half-open ``[end - size, end)`` with ends at every multiple of
 Counting is pane based: events are first counted per slide-sized pane and key.
 Most keys are rare, so counting before the shuffle would save little and need a
 table of nearly all rows of a task; only counts without a key are combined there.
+Events with a key are shuffled once, to where their sums are made, and counted there.
 A pane enters a key's sum at
 the first window that holds it and leaves after the last, so between two changes
 the sum is steady. Only these changes are shuffled and sorted; the rows per window
@@ -15,7 +16,7 @@ are made from them as they are read, and no task holds a table of windows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -30,6 +31,8 @@ END = "_end"
 FIRST, LAST = "_first", "_last"
 #: Partitions for each one that the session shuffles into: a task holds its rows in hash tables and sorts.
 FINER = 8
+#: Windows per routing block of single events: longer ones copy fewer events, shorter ones spread a hot key more.
+EVENT_BLOCK = 8
 
 
 def panes_per_window(size_s: int, slide_s: int) -> int:
@@ -98,19 +101,30 @@ def dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(FINER * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def steady_sums(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], size_s: int, slide_s: int) -> DataFrame:
+def total(measures: Iterable[str]) -> list[Column]:
+    return [F.sum(m).cast("bigint").alias(m) for m in measures]
+
+
+def steady_sums(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], size_s: int, slide_s: int, events: bool = False
+) -> DataFrame:
     """Sums per key over the rows that count in a window, once for each run of windows in which they stay the same.
 
     Each row counts in the windows from ``FIRST`` to ``LAST``, and so does each
     returned sum. Rows are shuffled on the keys and the block of time, which
     spreads a hot key; a key has at most two changes per window and pane in a
     block, and all a task does is sort them. Sums that are all zero are left out.
+
+    ``events`` says that the rows are single events, which a hot key has many of.
+    They are added up per pane before the sort, and their blocks are shorter.
     """
-    block = block_panes_for(size_s, slide_s)
+    block = EVENT_BLOCK * panes_per_window(size_s, slide_s) if events else block_panes_for(size_s, slide_s)
     blocks = F.sequence(floor_div(FIRST, block), floor_div(LAST, block))
     # a late row may come after all its windows
     routed = rows.where(F.col(FIRST) <= F.col(LAST)).select(*keys, *measures, FIRST, LAST, F.explode(blocks).alias("_blk"))
     routed = dealt(routed, *keys, "_blk")
+    if events:
+        routed = routed.groupBy(*keys, "_blk", FIRST, LAST).agg(*total(measures))
     stop = (F.col("_blk") + 1) * block
     enters = F.struct(F.greatest(F.col(FIRST), stop - block).alias("at"), *measures)
     leaves = F.struct(F.least(F.col(LAST) + 1, stop).alias("at"), *[(-F.col(m)).alias(m) for m in measures])
@@ -150,15 +164,15 @@ def sliding_sums(
     Windows where every measure is zero are not output. Returns ``window_end``
     (timestamp), the keys, and the measures as bigint.
 
-    Plan: pane sums per (keys, pane), then ``steady_sums`` of these, listed per window.
+    Plan: ``steady_sums`` of the events, which are shuffled once, listed per window.
     """
-    rows = df.select(*keys, pane_of(time_s, slide_s).alias(PANE), *[expr.alias(name) for name, expr in measures.items()], *([] if first_end is None else [first_end.alias("_first_end")]))
-    group = [*keys, PANE, *([] if first_end is None else ["_first_end"])]
-    pane_aggs = [F.sum(name).cast("bigint").alias(name) for name in measures]
-    panes = in_windows((dealt(rows, *keys, PANE) if keys else rows).groupBy(*group).agg(*pane_aggs), size_s, slide_s)
+    rows = in_windows(df.withColumn(PANE, pane_of(time_s, slide_s)), size_s, slide_s)
     if first_end is not None:
-        panes = panes.withColumn(FIRST, F.greatest(FIRST, "_first_end"))
-    return per_window(steady_sums(panes, keys, list(measures), size_s, slide_s), slide_s)
+        rows = rows.withColumn(FIRST, F.greatest(FIRST, first_end))
+    rows = rows.select(*keys, FIRST, LAST, *[expr.alias(name) for name, expr in measures.items()])
+    if not keys:
+        rows = rows.groupBy(FIRST, LAST).agg(*total(measures))
+    return per_window(steady_sums(rows, keys, list(measures), size_s, slide_s, events=bool(keys)), slide_s)
 
 
 def sliding_counts(

@@ -64,6 +64,32 @@ def test_no_task_holds_a_large_share_of_a_micro_batch(spark, scratch):
     assert spread_finely(spark, spark.read.parquet(f"{scratch}/checkpoint/state/0/new"), 20000, F.input_file_name)
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_events_are_shuffled_once(spark):
+    events = spark.range(100).select(F.col("id").alias("key"), F.col("id").alias("epoch_s"))
+    assert shuffles(sliding_counts(events, ["key"], "epoch_s", 60, 5)) == 1
+
+
+def test_counts_of_odd_events_equal_brute_force(spark):
+    rng = random.Random(5)
+    # repeated events, a missing key, an empty one, a missing time, times around zero, and events that come after their windows
+    events = [(rng.choice(["hot", "hot", "hot", "", None, "rare"]), rng.randrange(-700, 700), rng.choice([None, None, -20, 90])) for _ in range(500)]
+    events += events[:50] + [("hot", None, None)]
+    expected: Counter = Counter()
+    for key, second, first_end in events:
+        if second is not None:
+            ends = range(second // 5 + 1, second // 5 + 13)
+            expected.update((end * 5, key) for end in ends if first_end is None or end >= first_end)
+    rows = spark.createDataFrame(events, "key string, epoch_s bigint, open_from bigint")
+    counts = sliding_counts(rows, ["key"], "epoch_s", 60, 5, first_end=F.col("open_from"))
+    found = [tuple(r) for r in counts.select(F.unix_seconds("window_end"), "key", "view_count").collect()]
+    assert len(found) == len(expected)
+    assert {(end, key): count for end, key, count in found} == expected
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_leaderboard_equals_brute_force(spark, n):
     rng = random.Random(n)
