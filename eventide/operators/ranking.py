hot_items_per_category: shuffle steady sums instead of rows per window

Symptom: hot_items_per_category wrote eight times as many bytes to the shuffle as it read, and its last tasks held the most memory.
Evidence: over 4.5 million events (0.06 GB), 382 of 501 MB shuffled were 35 million counts, one per item, category and window, sent to be ranked; a view lies in 12 windows.
Fix: a count that holds for several windows is sent once and listed per window where its category is ranked. Before that, each category is ranked in shares, so that a large one sends on only what can still win.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1713 -> 1121 s, shuffle 7.28 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6861 -> 4768 s, shuffle 40.30 -> 8.21 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 1501 -> 1044 s, shuffle 5.72 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
-from eventide.operators.windows import FIRST, LAST, dealt, panes_per_window, per_window, steady_sums, steps_between
+from eventide.operators.windows import BLOCK, FIRST, LAST, dealt, panes_per_window, per_window, steady_sums, steps_between
 
 STRETCH = "_stretch"
+#: The part of a group that a key belongs to, so that a large group is ranked in many tasks first.
+SHARE = "_share"
 
 
 def top_n(
@@ -57,6 +59,22 @@ def _top_one(df: DataFrame, group: Sequence[str], measure: str, keys: list[str],
     )
 
 
+def in_shares(df: DataFrame, key: str) -> DataFrame:
+    """Add the share of each key, one of as many as the session has shuffle partitions."""
+    shares = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(SHARE, F.pmod(F.hash(key), F.lit(shares)))
+
+
+def front_runners(sums: DataFrame, group: Sequence[str], key: str, measure: str, n: int) -> DataFrame:
+    """The steady sums that can be among the first ``n`` of their group, with each group and block of time in one task.
+
+    A sum is left out if ``n`` others of its share hold for the same windows and
+    rank before it. That needs no shuffle, and bounds what a large group sends on.
+    """
+    first = top_n(sums, [*group, SHARE, BLOCK, FIRST, LAST], measure, key, n)
+    return dealt(first.select(*group, key, measure, BLOCK, FIRST, LAST), *group, BLOCK)
+
+
 def top_of_windows(rows: DataFrame, key: str, measure: str, n: int, size_s: int, slide_s: int) -> DataFrame:
     """Per sliding window, the first ``n`` keys by the sum of ``measure`` desc, then ``key`` asc.
 

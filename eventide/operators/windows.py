@@ -16,7 +16,7 @@ are made from them as they are read, and no task holds a table of windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -29,6 +29,8 @@ PANE = "_pane"
 END = "_end"
 #: The first and the last window end, in slides, between which a row counts or a sum holds.
 FIRST, LAST = "_first", "_last"
+#: The block of time whose window ends are summed in one task.
+BLOCK = "_blk"
 #: Partitions for each one that the session shuffles into: a task holds its rows in hash tables and sorts.
 FINER = 8
 #: Windows per routing block of single events: longer ones copy fewer events, shorter ones spread a hot key more.
@@ -106,7 +108,13 @@ def total(measures: Iterable[str]) -> list[Column]:
 
 
 def steady_sums(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], size_s: int, slide_s: int, events: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    size_s: int,
+    slide_s: int,
+    events: bool = False,
+    near: Sequence[str] = (),
 ) -> DataFrame:
     """Sums per key over the rows that count in a window, once for each run of windows in which they stay the same.
 
@@ -117,23 +125,26 @@ def steady_sums(
 
     ``events`` says that the rows are single events, which a hot key has many of.
     They are added up per pane before the sort, and their blocks are shorter.
+    ``near`` names those of the keys that are shuffled on, if not all: sums with the
+    same values of these and the same ``BLOCK``, which is returned too, share a task.
     """
     block = EVENT_BLOCK * panes_per_window(size_s, slide_s) if events else block_panes_for(size_s, slide_s)
     blocks = F.sequence(floor_div(FIRST, block), floor_div(LAST, block))
     # a late row may come after all its windows
-    routed = rows.where(F.col(FIRST) <= F.col(LAST)).select(*keys, *measures, FIRST, LAST, F.explode(blocks).alias("_blk"))
-    routed = dealt(routed, *keys, "_blk")
+    routed = rows.where(F.col(FIRST) <= F.col(LAST)).select(*keys, *measures, FIRST, LAST, F.explode(blocks).alias(BLOCK))
+    routed = dealt(routed, *(near or keys), BLOCK)
     if events:
-        routed = routed.groupBy(*keys, "_blk", FIRST, LAST).agg(*total(measures))
-    stop = (F.col("_blk") + 1) * block
+        routed = routed.groupBy(*keys, BLOCK, FIRST, LAST).agg(*total(measures))
+    stop = (F.col(BLOCK) + 1) * block
     enters = F.struct(F.greatest(F.col(FIRST), stop - block).alias("at"), *measures)
     leaves = F.struct(F.least(F.col(LAST) + 1, stop).alias("at"), *[(-F.col(m)).alias(m) for m in measures])
-    changes = routed.select(*keys, "_blk", F.explode(F.array(enters, leaves)).alias("_change"))
-    changes = changes.select(*keys, "_blk", F.col("_change.at").alias(FIRST), *[F.col(f"_change.{m}").alias(m) for m in measures])
-    in_order = Window.partitionBy(*keys, "_blk").orderBy(FIRST)
+    changes = routed.select(*keys, BLOCK, F.explode(F.array(enters, leaves)).alias("_change"))
+    changes = changes.select(*keys, BLOCK, F.col("_change.at").alias(FIRST), *[F.col(f"_change.{m}").alias(m) for m in measures])
+    in_order = Window.partitionBy(*keys, BLOCK).orderBy(FIRST)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = changes.select(
         *keys,
+        *([BLOCK] if near else []),
         FIRST,
         (F.coalesce(F.lead(FIRST).over(in_order), stop) - 1).alias(LAST),
         *[F.sum(m).over(so_far).alias(m) for m in measures],
@@ -156,12 +167,15 @@ def sliding_sums(
     slide_s: int,
     measures: Mapping[str, Column],
     first_end: Column | None = None,
+    near: Sequence[str] = (),
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Summable measures per (window, keys) over sliding windows.
 
     ``measures`` maps output names to per-row numeric expressions (e.g. ``lit(1)``
     or a condition cast to int); each is summed per pane, then per window.
-    Windows where every measure is zero are not output. Returns ``window_end``
+    Windows where every measure is zero are not output. ``pick`` may leave out steady
+    sums, placed by ``near``, before they are listed per window. Returns ``window_end``
     (timestamp), the keys, and the measures as bigint.
 
     Plan: ``steady_sums`` of the events, which are shuffled once, listed per window.
@@ -172,7 +186,8 @@ def sliding_sums(
     rows = rows.select(*keys, FIRST, LAST, *[expr.alias(name) for name, expr in measures.items()])
     if not keys:
         rows = rows.groupBy(FIRST, LAST).agg(*total(measures))
-    return per_window(steady_sums(rows, keys, list(measures), size_s, slide_s, events=bool(keys)), slide_s)
+    sums = steady_sums(rows, keys, list(measures), size_s, slide_s, events=bool(keys), near=near)
+    return per_window(sums if pick is None else pick(sums), slide_s)
 
 
 def sliding_counts(
@@ -183,9 +198,11 @@ def sliding_counts(
     slide_s: int,
     count_col: str = "view_count",
     first_end: Column | None = None,
+    near: Sequence[str] = (),
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Row counts per (window, keys): ``window_end``, keys, ``count_col``."""
-    return sliding_sums(df, keys, time_s, size_s, slide_s, {count_col: F.lit(1)}, first_end)
+    return sliding_sums(df, keys, time_s, size_s, slide_s, {count_col: F.lit(1)}, first_end, near, pick)
 
 
 def tumbling_counts(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import filters
-from eventide.operators.ranking import top_n, top_of_windows
+from eventide.operators.ranking import SHARE, front_runners, in_shares, top_n, top_of_windows
 from eventide.operators.windows import (
+    BLOCK,
     PANE,
     assign_sliding_windows as assign_windows,
     in_windows,
@@ -39,8 +40,12 @@ def sliding_leaderboard(
     if not group:
         panes = events.groupBy(key, pane_of("epoch_s", slide_s).alias(PANE)).agg(F.count(F.lit(1)).alias(count_col))
         return top_of_windows(in_windows(panes, size_s, slide_s), key, count_col, n, size_s, slide_s)
-    counts = sliding_counts(events, [*group, key], "epoch_s", size_s, slide_s, count_col)
-    ranked = top_n(counts, ["window_end", *group], count_col, key, n)
+    counts = sliding_counts(
+        in_shares(events, key), [*group, SHARE, key], "epoch_s", size_s, slide_s, count_col,
+        near=[*group, SHARE], pick=lambda sums: front_runners(sums, group, key, count_col, n),
+    )
+    # a group's windows of one block are in one task already
+    ranked = top_n(counts, ["window_end", BLOCK, *group], count_col, key, n)
     return ranked.select("window_end", *group, "rank", key, count_col)
 
 

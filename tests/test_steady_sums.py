@@ -73,6 +73,30 @@ def test_events_are_shuffled_once(spark):
     assert shuffles(sliding_counts(events, ["key"], "epoch_s", 60, 5)) == 1
 
 
+@pytest.mark.parametrize("n", [1, 3])
+def test_leaderboard_per_group_equals_brute_force(spark, n):
+    rng = random.Random(n)
+    # one large group, a missing one, equal counts and repeated events
+    events = [(rng.choice(["big", "big", "big", "small", None]), rng.randrange(60), rng.randrange(-700, 700)) for _ in range(1500)] * 2
+    windows: dict[tuple, Counter] = {}
+    for group, key, second in events:
+        for end in range(second // 5 + 1, second // 5 + 13):
+            windows.setdefault((end * 5, group), Counter())[key] += 1
+    expected = {
+        (*window, rank, key, count)
+        for window, counts in windows.items()
+        for rank, (key, count) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:n], 1)
+    }
+    rows = spark.createDataFrame(events, "shop string, key int, epoch_s bigint")
+    board = sliding_leaderboard(rows, "key", n, "views", 60, 5, group=("shop",))
+    # sums are shuffled, not their rows per window
+    assert shuffles(board) == 2
+    assert "hashpartitioning(window_end" not in board._jdf.queryExecution().executedPlan().toString()
+    found = [tuple(r) for r in board.withColumn("window_end", F.unix_seconds("window_end")).collect()]
+    assert len(found) == len(expected)
+    assert set(found) == expected
+
+
 def test_counts_of_odd_events_equal_brute_force(spark):
     rng = random.Random(5)
     # repeated events, a missing key, an empty one, a missing time, times around zero, and events that come after their windows
